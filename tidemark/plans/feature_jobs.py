@@ -8,10 +8,11 @@ from tidemark.operators import features as FT
 from tidemark.operators import indicators as I
 from tidemark.operators import labels as L
 from tidemark.plans.panel_jobs import load_panel
-from tidemark.plans.sql_parts import CALENDAR_CTE, INDICATOR_CTES, PANEL_CTE, rows_from, with_ctes
+from tidemark.plans.sql_parts import (
+    CALENDAR_CTE, FEATURE_CTE, INDICATOR_CTES, LABEL_CTE, PANEL_CTE, rows_from, with_ctes)
 
-_OWN = (PANEL_CTE, rows_from("panel"), INDICATOR_CTES)
-_ALIGNED = (PANEL_CTE, CALENDAR_CTE, rows_from("aligned"), INDICATOR_CTES)
+_OWN = (PANEL_CTE, rows_from("panel"), INDICATOR_CTES, LABEL_CTE, FEATURE_CTE)
+_ALIGNED = (PANEL_CTE, CALENDAR_CTE, rows_from("aligned"), INDICATOR_CTES, LABEL_CTE, FEATURE_CTE)
 
 
 def daily_returns(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,8 @@
 per-row indicator on top of a relation named ``rows`` with columns
 (ticker, date, adj_close, volume). The statements are written for clarity,
 not speed: the exponential mean uses the closed form, which is exact for the
-history lengths of the test tables.
+history lengths of the test tables. ``LABEL_CTE`` states the 30-bar label over
+``rows`` and ``FEATURE_CTE`` the labelled feature rows (it needs both).
 """
 
 PANEL_CTE = """
@@ -95,14 +96,18 @@ indicators AS (
            CASE WHEN n20 = 20 THEN sd20 * sqrt(252) END AS volatility,
            lag_returns_1d, lag_returns_5d
     FROM ind_win
-),
+)"""
+
+LABEL_CTE = """
 labels AS (
     SELECT ticker, date, fwd AS forward_return, CASE WHEN fwd > CAST(0.02 AS DOUBLE) THEN 1 ELSE 0 END AS target
     FROM (SELECT ticker, date,
                  lead(adj_close, 30) OVER (PARTITION BY ticker ORDER BY date) / adj_close - 1 AS fwd
           FROM rows WHERE adj_close IS NOT NULL) x
     WHERE fwd IS NOT NULL
-),
+)"""
+
+FEATURE_CTE = """
 features AS (
     SELECT i.date, i.sharpe_ratio, i.sortino_ratio, i.rsi, i.volatility, i.lag_returns_1d, i.lag_returns_5d,
            i.volume, i.ticker, l.target
@@ -113,6 +118,7 @@ features AS (
 )"""
 
 
+
 def with_ctes(*parts: str, body: str) -> str:
     """Join CTE fragments into one ``WITH`` statement ending in ``body``."""
     return "WITH " + ",".join(p.strip("\n") for p in parts) + "\n" + body
@@ -121,3 +127,58 @@ def with_ctes(*parts: str, body: str) -> str:
 def rows_from(name: str) -> str:
     """A CTE naming ``name`` as the ``rows`` relation the indicator fragments read."""
     return f"\nrows AS (SELECT ticker, date, adj_close, volume FROM {name})"
+
+SCORE_CTES = """
+latest AS (
+    SELECT model_id, ticker, date, probability, prediction, scored_at FROM (
+        SELECT *, row_number() OVER (PARTITION BY model_id, ticker, date
+                                     ORDER BY scored_at DESC, probability DESC NULLS LAST, prediction DESC) AS rn
+        FROM signal_scores) s
+    WHERE rn = 1
+),
+scored AS (
+    SELECT l.model_id, l.ticker, l.date, b.target AS actual, l.prediction AS predicted,
+           coalesce(l.probability, CAST(l.prediction AS DOUBLE)) AS score
+    FROM latest l JOIN labels b ON b.ticker = l.ticker AND b.date = l.date
+),
+bt AS (
+    SELECT model_id, date, ticker, CAST(score >= 0.5 AS INTEGER) AS predicted_opportunity,
+           actual AS actual_outcome, score AS probability_of_opportunity,
+           CASE WHEN score >= 0.5 AND actual = 1 THEN CAST(0.02 AS DOUBLE) ELSE CAST(0 AS DOUBLE) END
+               AS daily_strategy_return
+    FROM scored
+),
+daily AS (
+    SELECT model_id, date, sum(daily_strategy_return) AS portfolio_return,
+           count(*) FILTER (WHERE daily_strategy_return > 0) AS hits, count(*) AS rows
+    FROM bt GROUP BY model_id, date
+),
+curve AS (
+    SELECT model_id, date, portfolio_return, log_growth,
+           CASE WHEN log_growth <= CAST(709.782712893384 AS DOUBLE) THEN exp(log_growth) - 1 END
+               AS cumulative_strategy_return
+    FROM (SELECT model_id, date, portfolio_return,
+                 sum(ln(1 + portfolio_return)) OVER (PARTITION BY model_id ORDER BY date
+                     ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS log_growth
+          FROM daily) c
+),
+counts AS (
+    SELECT model_id,
+           count(*) FILTER (WHERE actual = 0 AND predicted = 0) AS tn,
+           count(*) FILTER (WHERE actual = 0 AND predicted = 1) AS fp,
+           count(*) FILTER (WHERE actual = 1 AND predicted = 0) AS fn,
+           count(*) FILTER (WHERE actual = 1 AND predicted = 1) AS tp,
+           count(*) AS rows
+    FROM scored GROUP BY model_id
+),
+auc AS (
+    SELECT model_id, CAST(sum(pos) AS BIGINT) AS positives, CAST(sum(neg) AS BIGINT) AS negatives,
+           CASE WHEN sum(pos) * sum(neg) > 0
+                THEN sum(pos * (neg_below + neg / 2.0)) / CAST(sum(pos) * sum(neg) AS DOUBLE) END AS roc_auc
+    FROM (SELECT *, coalesce(sum(neg) OVER (PARTITION BY model_id ORDER BY score
+                        ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS neg_below
+          FROM (SELECT model_id, score, count(*) FILTER (WHERE actual = 1) AS pos,
+                       count(*) FILTER (WHERE actual = 0) AS neg
+                FROM scored GROUP BY model_id, score) p) r
+    GROUP BY model_id
+)"""
