@@ -53,7 +53,7 @@ def scored_rows(latest: DataFrame, labels: DataFrame) -> DataFrame:
                          F.coalesce(F.col("probability"), F.col("prediction").cast("double")).alias("score"))
 
 
-def backtest_rows(scored: DataFrame, params: BacktestParams = DEFAULT_BACKTEST) -> DataFrame:
+def backtest_rows(scored: DataFrame, params: BacktestParams = DEFAULT_BACKTEST, keys=("model_id",)) -> DataFrame:
     """Signal, outcome, probability and payoff of every scored row.
 
     A probability of exactly the threshold signals 1 here, although a class
@@ -61,7 +61,7 @@ def backtest_rows(scored: DataFrame, params: BacktestParams = DEFAULT_BACKTEST)
     """
     prob = F.col("score")
     signal = (prob >= F.lit(params.signal_threshold)).cast("int")
-    staged = scored.select("model_id", "date", "ticker", signal.alias("predicted_opportunity"),
+    staged = scored.select(*keys, "date", "ticker", signal.alias("predicted_opportunity"),
                            F.col("actual").cast("int").alias("actual_outcome"),
                            prob.alias("probability_of_opportunity"))
     pay = F.when((F.col("predicted_opportunity") == 1) & (F.col("actual_outcome") == 1),

@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.operators.indicators import DEFAULT_PARAMS, IndicatorParams, with_indicators
-from tidemark.operators.labels import LABEL_HORIZON, LABEL_THRESHOLD, forward_return_column, target_column
+from tidemark.operators.labels import (
+    LABEL_HORIZON, LABEL_THRESHOLD, forward_return_column, label_end_column, target_column)
 from tidemark.operators.panel import align_calendar
 
 #: The seven model features, in table order.
@@ -35,16 +36,20 @@ def drop_incomplete_rows(features: DataFrame, columns=FEATURE_COLUMNS) -> DataFr
 
 
 def labelled_features(rows: DataFrame, params: IndicatorParams = DEFAULT_PARAMS,
-                      horizon: int = LABEL_HORIZON, threshold: float = LABEL_THRESHOLD) -> DataFrame:
+                      horizon: int = LABEL_HORIZON, threshold: float = LABEL_THRESHOLD,
+                      with_label_end: bool = False) -> DataFrame:
     """Complete, labelled feature rows from (ticker, date, adj_close, volume) rows.
 
     Indicators count the given rows (aligned or not); the label counts priced
-    rows only. Output columns follow ``FEATURE_TABLE_COLUMNS``.
+    rows only. Output columns follow ``FEATURE_TABLE_COLUMNS``; with
+    ``with_label_end`` a ``label_end`` column gives the date of the bar the
+    label looks at, for time-ordered validation without look-ahead.
     """
     ind = with_indicators(rows, params)
-    labelled = ind.select("*", target_column(forward_return_column(horizon), threshold).alias("target"))
+    extra = [label_end_column(horizon).alias("label_end")] if with_label_end else []
+    labelled = ind.select("*", target_column(forward_return_column(horizon), threshold).alias("target"), *extra)
     complete = drop_incomplete_rows(labelled, FEATURE_COLUMNS + ["target"])
-    return complete.select(*FEATURE_TABLE_COLUMNS)
+    return complete.select(*FEATURE_TABLE_COLUMNS, *(["label_end"] if with_label_end else []))
 
 
 def feature_table(panel: DataFrame, params: IndicatorParams = DEFAULT_PARAMS) -> DataFrame:

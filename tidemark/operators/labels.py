@@ -23,6 +23,12 @@ def forward_return_column(horizon: int = LABEL_HORIZON) -> Column:
     return F.when(p.isNotNull(), F.lead(p, horizon).over(priced_first) / p - 1)
 
 
+def label_end_column(horizon: int = LABEL_HORIZON) -> Column:
+    """Date of the priced bar ``horizon`` priced bars ahead (the bar the label looks at)."""
+    priced_first = Window.partitionBy("ticker").orderBy(F.col("adj_close").isNull(), F.col("date"))
+    return F.when(F.col("adj_close").isNotNull(), F.lead("date", horizon).over(priced_first))
+
+
 def target_column(forward: Column, threshold: float = LABEL_THRESHOLD) -> Column:
     """1 if the forward return exceeds the threshold, 0 if not, NULL without a horizon."""
     return F.when(forward.isNotNull(), (forward > F.lit(threshold)).cast("int"))
