@@ -14,7 +14,7 @@ panel_winner AS (
            row_number() OVER (
                PARTITION BY ticker, date
                ORDER BY fetched_at DESC, batch_id DESC,
-                        CASE WHEN isnan(adj_close) THEN NULL ELSE adj_close END DESC NULLS LAST,
+                        CASE WHEN isfinite(adj_close) OR isinf(adj_close) THEN adj_close END DESC NULLS LAST,
                         volume DESC NULLS LAST) AS rn
     FROM price_downloads
     WHERE ticker IS NOT NULL
