@@ -142,13 +142,30 @@ def indexed_calendar(panel: DataFrame) -> DataFrame:
 def align_calendar(panel: DataFrame) -> DataFrame:
     """Every panel ticker on every market date, NULL where the ticker has no bar.
 
-    The calendar (bounded by the days of the span) is shipped to every task as
-    one sorted array through a scalar subquery and exploded per ticker; the
-    panel's bars are then attached by an equi-join on (ticker, date).
+    No tickers-by-dates grid is built and joined. The calendar (at most one
+    row per day of the span) is shipped to every task as one sorted array
+    through a scalar subquery, and each bar learns its calendar position from a
+    broadcast of the numbered calendar. Then, within the ticker partitioning
+    the indicators need anyway, each bar emits the market dates missing since
+    the ticker's previous bar (and its last bar the dates after it) as empty
+    rows, so the work is spread like the bars themselves.
     """
     dates = market_calendar(panel).agg(F.sort_array(F.collect_list("date")).alias("dates")).scalar()
-    grid = panel.select("ticker").distinct().select("ticker", F.explode(dates).alias("date"))
-    return grid.join(panel, ["ticker", "date"], "left").select(*PANEL_COLUMNS)
+    positioned = panel.join(F.broadcast(indexed_calendar(panel)), "date")
+    w = Window.partitionBy("ticker").orderBy("day_index")
+    i = F.col("day_index")
+    prev = F.coalesce(F.lag("day_index").over(w), F.lit(-1))
+    is_last = F.lead("day_index").over(w).isNull()
+    staged = positioned.select("ticker", "date", "adj_close", "volume", i, prev.alias("_prev"),
+                               is_last.alias("_last"))
+
+    gap = F.slice(dates, F.col("_prev") + 2, i - F.col("_prev") - 1)
+    tail = F.when(F.col("_last"), F.slice(dates, i + 2, F.size(dates) - i - 1)).otherwise(F.array().cast("array<date>"))
+    expanded = staged.select("ticker", F.col("date").alias("_bar"), "adj_close", "volume",
+                             F.explode(F.concat(gap, F.array(F.col("date")), tail)).alias("date"))
+    own = F.col("date") == F.col("_bar")
+    return expanded.select("ticker", "date", F.when(own, F.col("adj_close")).alias("adj_close"),
+                           F.when(own, F.col("volume")).alias("volume"))
 
 
 def missing_bar_report(panel: DataFrame) -> DataFrame:
