@@ -129,17 +129,17 @@ def market_calendar(panel: DataFrame) -> DataFrame:
     return panel.select("date").distinct()
 
 
-def indexed_calendar(panel: DataFrame) -> DataFrame:
-    """Market dates with their zero-based position in date order.
+def indexed_calendar(panel: DataFrame, calendar: DataFrame | None = None) -> DataFrame:
+    """Market dates (of ``calendar``, else of the panel) with their zero-based position in date order.
 
     The calendar holds at most one row per day of the span, so numbering it
     in a single ordered window is bounded whatever the number of tickers.
     """
-    return market_calendar(panel).select(
-        "date", (F.row_number().over(Window.orderBy("date")) - 1).alias("day_index"))
+    cal = market_calendar(calendar if calendar is not None else panel)
+    return cal.select("date", (F.row_number().over(Window.orderBy("date")) - 1).alias("day_index"))
 
 
-def align_calendar(panel: DataFrame) -> DataFrame:
+def align_calendar(panel: DataFrame, calendar: DataFrame | None = None) -> DataFrame:
     """Every panel ticker on every market date, NULL where the ticker has no bar.
 
     No tickers-by-dates grid is built and joined. The calendar (at most one
@@ -149,9 +149,14 @@ def align_calendar(panel: DataFrame) -> DataFrame:
     the indicators need anyway, each bar emits the market dates missing since
     the ticker's previous bar (and its last bar the dates after it) as empty
     rows, so the work is spread like the bars themselves.
+
+    ``calendar`` (any frame with a ``date`` column holding every panel date)
+    overrides the panel's own dates, e.g. to align a subset of tickers to the
+    whole market.
     """
-    dates = market_calendar(panel).agg(F.sort_array(F.collect_list("date")).alias("dates")).scalar()
-    positioned = panel.join(F.broadcast(indexed_calendar(panel)), "date")
+    source = calendar if calendar is not None else panel
+    dates = market_calendar(source).agg(F.sort_array(F.collect_list("date")).alias("dates")).scalar()
+    positioned = panel.join(F.broadcast(indexed_calendar(panel, calendar)), "date")
     w = Window.partitionBy("ticker").orderBy("day_index")
     i = F.col("day_index")
     prev = F.coalesce(F.lag("day_index").over(w), F.lit(-1))
