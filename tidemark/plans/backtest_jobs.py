@@ -105,10 +105,10 @@ FROM bt ORDER BY model_id, position""")
 
 def signal_backtest(spark: SparkSession, data_dir: str, model_ids=None) -> DataFrame:
     """Signals, outcomes, payoffs and the compounded curve of the stored scores (all models by default)."""
+    B.require_dates(tables.signal_scores(spark, data_dir))
     rows = load_backtest_rows(spark, data_dir)
     if model_ids is not None:
         rows = rows.where(F.col("model_id").isin(list(model_ids)))
-    B.require_dates(rows)
     return B.signal_backtest(rows)
 
 
@@ -131,3 +131,41 @@ SELECT model_id, ticker, count(*) AS rows, count(*) FILTER (WHERE predicted_oppo
                  / count(*) FILTER (WHERE predicted_opportunity = 1) END AS hit_rate,
        sum(daily_strategy_return) AS payoff
 FROM bt GROUP BY model_id, ticker""")
+
+
+def signal_backtest_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per model: accuracy, precision, recall and F1 of the 0.5-threshold signals, ROC area of the
+    probabilities, and the total return of the backtest."""
+    from tidemark.operators import metrics as M
+
+    rows = load_backtest_rows(spark, data_dir)
+    judged = rows.select("model_id", F.col("actual_outcome").alias("actual"),
+                         F.col("predicted_opportunity").alias("predicted"),
+                         F.col("probability_of_opportunity").alias("score"))
+    counts = M.confusion_counts(judged)
+    acc = M.accuracy(counts).select("model_id", "rows", "accuracy")
+    prf = M.precision_recall_f1(counts).select("model_id", "precision", "recall", "f1")
+    auc = M.roc_auc(judged).select("model_id", "roc_auc")
+    total = B.total_return(B.cumulative_return(rows))
+    return acc.join(prf, "model_id").join(auc, "model_id").join(total, "model_id")
+
+
+SIGNAL_BACKTEST_METRICS_SQL = with_ctes(*_SCORES, body="""
+, sc AS (
+    SELECT model_id, count(*) AS rows,
+           count(*) FILTER (WHERE actual_outcome = 0 AND predicted_opportunity = 0) AS tn,
+           count(*) FILTER (WHERE actual_outcome = 0 AND predicted_opportunity = 1) AS fp,
+           count(*) FILTER (WHERE actual_outcome = 1 AND predicted_opportunity = 0) AS fn,
+           count(*) FILTER (WHERE actual_outcome = 1 AND predicted_opportunity = 1) AS tp
+    FROM bt GROUP BY model_id
+),
+last_curve AS (
+    SELECT model_id, date AS last_date, log_growth, cumulative_strategy_return FROM curve
+    WHERE (model_id, date) IN (SELECT model_id, max(date) FROM curve GROUP BY model_id)
+)
+SELECT sc.model_id, sc.rows, CASE WHEN sc.rows = 0 THEN 0.0 ELSE (sc.tn + sc.tp) / sc.rows END AS accuracy,
+       CASE WHEN sc.tp + sc.fp = 0 THEN 0.0 ELSE sc.tp / (sc.tp + sc.fp) END AS precision,
+       CASE WHEN sc.tp + sc.fn = 0 THEN 0.0 ELSE sc.tp / (sc.tp + sc.fn) END AS recall,
+       CASE WHEN 2 * sc.tp + sc.fp + sc.fn = 0 THEN 0.0 ELSE 2 * sc.tp / (2 * sc.tp + sc.fp + sc.fn) END AS f1,
+       a.roc_auc, l.last_date, l.log_growth, l.cumulative_strategy_return
+FROM sc JOIN auc a ON a.model_id = sc.model_id JOIN last_curve l ON l.model_id = sc.model_id""")

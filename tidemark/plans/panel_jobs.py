@@ -80,3 +80,12 @@ SELECT * FROM (
                 WHEN volume < 0 THEN 'negative_volume' END AS reason
     FROM price_downloads) q
 WHERE reason IS NOT NULL"""
+
+
+def quarantine_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delivered rows failing validation, counted per first failing reason."""
+    return P.quarantine_counts(P.quarantined_rows(tables.price_downloads(spark, data_dir)))
+
+
+QUARANTINE_COUNTS_SQL = f"""
+SELECT reason, count(*) AS rows FROM ({PRICE_DOWNLOAD_QUARANTINE_SQL}) q GROUP BY reason"""
