@@ -21,6 +21,8 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.ui.enabled": "false",
+    # Delete checkpoint files once nothing references their data any more.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 
