@@ -4,7 +4,6 @@ import datetime as dt
 import math
 
 import numpy as np
-from pyspark.sql import functions as F
 
 from tidemark.operators import backtest as B
 from tidemark.operators import metrics as M

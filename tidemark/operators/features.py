@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from tidemark.operators.indicators import DEFAULT_PARAMS, IndicatorParams, with_indicators
 from tidemark.operators.labels import (
@@ -95,7 +96,6 @@ def feature_matrix(features: DataFrame) -> DataFrame:
     Any extra numeric column joins the features; date, ticker and target never do.
     """
     numeric = [f.name for f in features.schema.fields
-               if f.name not in NON_FEATURE_COLUMNS and f.dataType.typeName() in
-               ("double", "float", "long", "integer", "short", "byte", "decimal")]
+               if f.name not in NON_FEATURE_COLUMNS and isinstance(f.dataType, NumericType)]
     arr = F.array(*[F.col(c).cast("double") for c in numeric])
     return features.select("ticker", "date", arr.alias("features"), F.col("target").cast("double").alias("label"))
