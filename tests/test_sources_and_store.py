@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from conftest import panel_rows
-from tidemark.operators.panel import canonical_with_lineage
+from tidemark.operators.panel import canonical_price_panel, canonical_with_lineage
 from tidemark.plans.ingest import ingest
 from tidemark.sources import files, tables, wide
 from tidemark.sources.watchlist import read_ticker_csv, ticker_list_scan
@@ -89,3 +89,23 @@ def test_stream_upsert_equals_batch(spark, small_dir, tmp_path):
     assert sorted(store.panel().collect()) == want
     again = price_upsert_stream(spark, landing, str(tmp_path / "s"), files_per_batch=2)
     assert sorted(again.panel().collect()) == want
+
+
+def test_incremental_refresh_equals_full_build(spark, small_dir, tmp_path):
+    from tidemark.operators.features import feature_table
+    from tidemark.plans.refresh import incremental_feature_refresh
+
+    want = sorted(feature_table(canonical_price_panel(_downloads(spark, small_dir))).collect())
+    got = incremental_feature_refresh(spark, small_dir, root=str(tmp_path / "r"), initial_share=0.8, steps=2)
+    assert sorted(got.collect()) == want
+
+
+def test_feature_stream_equals_full_build(spark, small_dir, tmp_path):
+    from tidemark.operators.features import feature_table
+    from tidemark.streaming.jobs import feature_table_stream
+
+    downloads = _downloads(spark, small_dir)
+    landing = str(tmp_path / "landing")
+    downloads.repartition(3).write.parquet(landing)
+    store = feature_table_stream(spark, landing, str(tmp_path / "f"), files_per_batch=1)
+    assert sorted(store.read().collect()) == sorted(feature_table(canonical_price_panel(downloads)).collect())
