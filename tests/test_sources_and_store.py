@@ -75,9 +75,11 @@ def test_ingest_resumes_and_is_idempotent(spark, small_dir, tmp_path):
     ingest(spark, downloads, root, runs_per_merge=60, max_merges=1)
     store = ingest(spark, downloads, root, runs_per_merge=60)
     assert sorted(store.panel().collect()) == want
-    first = downloads.where(F.col("batch_id") == downloads.agg(F.min("batch_id")).first()[0])
-    store.merge(first, {"note": "re-merge"})
+    first = downloads.where((F.col("batch_id") == downloads.agg(F.min("batch_id")).first()[0]) &
+                            F.col("ticker").isNotNull())
+    store.merge(first, {"batch_id": -1})
     assert sorted(store.panel().collect()) == want
+    assert store.quarantine().count() == downloads.where(F.col("ticker").isNull()).count()
 
 
 def test_stream_upsert_equals_batch(spark, small_dir, tmp_path):
