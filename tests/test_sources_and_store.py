@@ -111,3 +111,18 @@ def test_feature_stream_equals_full_build(spark, small_dir, tmp_path):
     downloads.repartition(3).write.parquet(landing)
     store = feature_table_stream(spark, landing, str(tmp_path / "f"), files_per_batch=1)
     assert sorted(store.read().collect()) == sorted(feature_table(canonical_price_panel(downloads)).collect())
+
+
+def test_stream_restart_picks_up_new_files_only(spark, small_dir, tmp_path):
+    downloads = _downloads(spark, small_dir)
+    cut = downloads.agg(F.percentile_approx("batch_id", 0.5)).first()[0]
+    first = downloads.where(F.col("batch_id") <= cut)
+    second = downloads.where(F.col("batch_id") > cut)
+    landing = str(tmp_path / "landing")
+    first.repartition(2).write.parquet(landing)
+    root = str(tmp_path / "s")
+    partial = price_upsert_stream(spark, landing, root)
+    assert sorted(partial.panel().collect()) == sorted(canonical_with_lineage(first).collect())
+    second.repartition(2).write.mode("append").parquet(landing)
+    resumed = price_upsert_stream(spark, landing, root)
+    assert sorted(resumed.panel().collect()) == sorted(canonical_with_lineage(downloads).collect())
