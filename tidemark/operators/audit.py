@@ -33,7 +33,9 @@ def late_bar_report(downloads: DataFrame) -> DataFrame:
     bars = (downloads.where(F.col("ticker").isNotNull())
             .groupBy("ticker", "date")
             .agg(F.min("fetched_at").alias("first_at"), F.max("fetched_at").alias("last_at")))
-    lag = F.datediff(F.to_date("first_at"), F.col("date"))
+    # the UTC calendar day of the first arrival, whatever the session time zone
+    utc_day = F.date_from_unix_date(F.floor(F.unix_micros("first_at") / F.lit(86_400_000_000)).cast("int"))
+    lag = F.datediff(utc_day, F.col("date"))
     return (bars.select("ticker", lag.alias("lag_days"), "last_at")
             .groupBy("ticker")
             .agg(F.count(F.lit(1)).alias("bars"),
