@@ -32,3 +32,17 @@ def test_date_bounds_reach_the_scan(spark, small_dir):
     plan = _plan(out)
     assert "PushedFilters: [IsNotNull(date), GreaterThanOrEqual(date,2024-06-01), LessThan(date,2024-09-01)" in plan \
         or ("GreaterThanOrEqual(date" in plan and "LessThan(date" in plan)
+
+
+def _window_partitions(plan: str) -> list[str]:
+    """The partition spec of every Window node, as printed in the physical plan."""
+    return re.findall(r"Window \[.*?\], \[([^\]]*)\], \[", plan)
+
+
+def test_row_level_windows_are_partitioned(spark, small_dir):
+    from tidemark.plans import backtest_jobs
+
+    panel = canonical_price_panel(tables.price_downloads(spark, small_dir))
+    for df in (feature_table_own_calendar(panel), backtest_jobs.signal_backtest(spark, small_dir)):
+        specs = _window_partitions(_plan(df))
+        assert specs and all(s.strip() for s in specs), specs
