@@ -1,4 +1,3 @@
-import datetime as dt
 import os
 import sys
 
@@ -25,15 +24,3 @@ def data_root():
 @pytest.fixture(scope="session")
 def small_dir(data_root):
     return os.path.join(data_root, "sf0.001")
-
-
-def day(i: int, start: dt.date = dt.date(2020, 1, 1)) -> dt.date:
-    """The i-th consecutive calendar day from ``start``."""
-    return start + dt.timedelta(days=i)
-
-
-def panel_rows(spark, series: dict, volume: int = 1000):
-    """A long panel DataFrame from {ticker: [price or None, ...]} on consecutive days."""
-    rows = [(t, day(i), None if p is None else float(p), volume) for t, prices in series.items()
-            for i, p in enumerate(prices)]
-    return spark.createDataFrame(rows, "ticker string, date date, adj_close double, volume bigint")

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import panel_rows
+from helpers import panel_rows
 from tidemark.functions.ewm import block_size, with_ewm_means
 from tidemark.functions.ratios import sharpe, sortino
 from tidemark.operators import features as FT

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import panel_rows
+from helpers import panel_rows
 from tidemark.operators import audit as A
 from tidemark.operators import backtest as B
 from tidemark.operators import labels as L

@@ -6,7 +6,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import panel_rows
+from helpers import panel_rows
 from tidemark.operators.panel import canonical_price_panel, canonical_with_lineage
 from tidemark.plans.ingest import ingest
 from tidemark.sources import files, tables, wide
