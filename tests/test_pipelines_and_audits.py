@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from helpers import panel_rows
+from oracle import compare_rows
 from tidemark.operators import audit as A
 from tidemark.operators import backtest as B
 from tidemark.operators import labels as L
@@ -117,4 +118,5 @@ def test_score_stream_equals_batch_backtest(spark, tmp_path):
     df.orderBy(F.rand(3)).repartition(4).write.parquet(landing)
     table = signal_backtest_stream(spark, landing, labels, str(tmp_path / "bt"), files_per_batch=1)
     want = B.signal_backtest(B.backtest_rows(B.scored_rows(B.latest_signal_scores(df), labels)))
-    assert sorted(table.read().select(*want.columns).collect()) == sorted(want.collect())
+    got = table.read().select(*want.columns).collect()
+    assert not compare_rows(got, want.collect(), want.columns, rel=1e-12, abs_=1e-12)
