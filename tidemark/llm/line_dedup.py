@@ -17,7 +17,9 @@ from tidemark.session import ensure_checkpoint_dir
 
 #: Letters counted to tell lines apart before their texts are compared; an edit changes two counts at most.
 _COUNTED = "enta"
-_MOST = 32767
+
+#: Most lines whose texts are looked up by sending their codes to every executor; beyond it texts are shuffled.
+BROADCAST_LINES = 1_000_000
 
 
 def within_edits(a: str, b: str, edits: int) -> str:
@@ -82,19 +84,20 @@ def _lines(docs: DataFrame, id_column: str, text_column: str, min_chars: int) ->
 
 def near_lines(lines: DataFrame, edits: int) -> DataFrame:
     """(code, other): all pairs of different lines at most ``edits`` apart, from (line, size, code)."""
-    counts = " + ".join(
-        f"shiftleft(CAST(least(size - length(replace(line, '{c}', '')), {_MOST}) AS BIGINT), {16 * k})"
-        for k, c in enumerate(_COUNTED))
-    marked = lines.select("line", "size", "code", F.expr(counts).alias("counts"))
+    # The last four bits of the length and of each count do: lines this close differ by less.
+    measures = ["size", *(f"(size - length(replace(line, '{c}', '')))" for c in _COUNTED)]
+    mark = " + ".join(f"shiftleft({measure} & 15, {4 * k})" for k, measure in enumerate(measures))
+    marked = lines.select("line", "size", "code", F.expr(mark).alias("mark"))
     index = marked.select(F.explode(F.expr(index_keys(edits))).alias("key"), F.col("code").alias("other"),
-                          F.col("counts").alias("other_counts"), F.col("size").alias("other_size")).distinct()
-    probes = marked.select(F.explode(F.expr(probe_keys(edits))).alias("key"), "code", "counts", "size")
-    apart = " + ".join(f"abs((shiftright(counts, {16 * k}) & {_MOST}) - (shiftright(other_counts, {16 * k}) & {_MOST}))"
-                       for k in range(len(_COUNTED)))
-    met = probes.join(index, "key").where(
-        f"code != other AND (size > other_size OR code > other) AND {apart} <= {2 * edits}")
+                          F.col("mark").alias("other_mark")).distinct()
+    probes = marked.select(F.explode(F.expr(probe_keys(edits))).alias("key"), "code", "mark")
+    apart = [f"((shiftright(mark, {4 * k}) - shiftright(other_mark, {4 * k})) & 15)" for k in range(len(measures))]
+    counts = " + ".join(f"least({d}, 16 - {d})" for d in apart[1:])
+    met = probes.join(index, "key").where(f"code != other AND ({apart[0]} > 0 OR code > other) AND {counts} <= {2 * edits}")
     pairs = met.select("code", "other").distinct().checkpoint()
     codes = pairs.select(F.explode(F.array("code", "other")).alias("code")).distinct()
+    if codes.count() <= BROADCAST_LINES:
+        codes = F.broadcast(codes)
     texts = lines.join(codes, "code", "left_semi").select("code", "line").dropDuplicates(["code"]).checkpoint()
     compared = pairs.join(texts, "code").join(
         texts.select(F.col("code").alias("other"), F.col("line").alias("other_line")), "other")
