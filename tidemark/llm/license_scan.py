@@ -83,13 +83,16 @@ def scan_licences(files: DataFrame, threshold: float = 0.75, templates: dict[str
     weights = spark.createDataFrame([(w, rarity[w], name, x) for name, v in vectors.items() for w, x in v.items()],
                                     "word string, rarity double, licence string, weight double")
 
-    telling = " OR ".join(f"contains(lowered, '{w}')" for w in needed_words(vectors, threshold))
+    needed = "array({})".format(", ".join(f"'{w}'" for w in needed_words(vectors, threshold)))
     name = F.element_at(F.split("path", "/"), -1)
     whole = rows.where("path IS NOT NULL").select("path", F.lower("text").alias("lowered"), name.rlike(LICENCE_FILE).alias("declares"))
-    notices = whole.where(telling).select("path", "declares", F.posexplode(F.when(
+    passages = whole.select("path", "declares", F.posexplode(F.when(
         F.col("declares"), F.array_append(F.split("lowered", "\n"), F.col("lowered"))).otherwise(
-        F.split("lowered", "\n"))).alias("line", "lowered")).where(telling)
-    counted = notices.select("path", "declares", "line", F.explode(F.split("lowered", "[^a-z0-9]+")).alias("word")).groupBy(
+        F.split("lowered", "\n"))).alias("line", "passage"))
+    notices = passages.select("path", "declares", "line", F.split("passage", "[^a-z0-9]+").alias("words")).where(
+        f"arrays_overlap(words, {needed})")
+    counted = notices.select("path", "declares", "line", F.explode(F.expr(
+        f"filter(words, w -> array_contains({listed}, w))")).alias("word")).groupBy(
         "path", "declares", "line", "word").agg(F.count(F.lit(1)).alias("times"))
     known = counted.join(F.broadcast(weights.select("word", "rarity").distinct()), "word").withColumn(
         "value", F.col("times") * F.col("rarity"))
