@@ -47,16 +47,19 @@ def template_windows(texts: DataFrame, id_column: str, text_column: str, words:
     outside placeholders are left out.
     """
     marked = texts.select(F.col(id_column).alias(name), _marked(F.col(text_column)).alias("marked"))
-    split = marked.where("marked != ''").select(name, F.split(F.lower("marked"), " ").alias("own"),
-                                                F.split(_template(F.col("marked")), " ").alias("template"))
-    placeholder = f"[{NAME}{NUMBER}{UNIT}]"
+    shaped = marked.where("marked != ''").select(name, "marked", _template(F.col("marked")).alias("template"))
+    placeholders = F.regexp_replace("template", f"[^{NAME}{NUMBER}{UNIT} ]+", "")
+    split = shaped.select(name, F.split(F.lower("marked"), " ").alias("own"), F.split("template", " ").alias("template"),
+                          F.split(placeholders, " ").alias("placeholders"))
+    # Each word is hashed once; a window's hash is taken over those of its words.
+    split = split.withColumn("codes", F.transform("template", lambda word: F.xxhash64(word)))
     places = f"sequence(1, greatest(size(template) - {words - 1}, 1))"
     if least_plain:
         plain = f"length(translate(array_join(slice(template, i, {words}), ''), '{NAME}{NUMBER}{UNIT}', ''))"
         places = f"filter({places}, i -> {plain} >= {least_plain})"
     window = F.expr(f"""transform({places}, i -> named_struct(
-        'position', i, 'window', xxhash64(slice(template, i, {words})),
-        'values', if(array_join(slice(template, i, {words}), '') RLIKE '{placeholder}', slice(own, i, {words}), NULL)))""")
+        'position', i, 'window', xxhash64(slice(codes, i, {words})),
+        'values', if(array_max(slice(placeholders, i, {words})) != '', slice(own, i, {words}), NULL)))""")
     return split.select(name, F.greatest(F.size("template") - (words - 1), F.lit(1)).alias("windows"),
                         F.explode(window).alias("w")).select(name, "windows", "w.*")
 
