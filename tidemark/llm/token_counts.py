@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tidemark.llm.tokenizing import TextEncoder
 from tidemark.operators.ordering import running_totals
+from tidemark.session import ensure_checkpoint_dir
 
 
 def token_lengths(docs: DataFrame, vocabulary: str, id_column: str = "doc_id",
@@ -38,7 +39,8 @@ def length_histogram(lengths: DataFrame) -> DataFrame:
     * ``truncated_tokens``: tokens left when every document is cut at the limit
     * ``quantile``: share of documents no longer than the limit
     """
-    histogram = lengths.where("tokens IS NOT NULL").groupBy("tokens").agg(F.count(F.lit(1)).alias("documents"))
+    ensure_checkpoint_dir(lengths.sparkSession)
+    histogram = lengths.where("tokens IS NOT NULL").groupBy("tokens").agg(F.count(F.lit(1)).alias("documents")).checkpoint()
     longer = running_totals(histogram, [], [F.col("tokens").desc()], {
         "documents_longer": F.col("documents"), "tokens_longer": F.col("documents") * F.col("tokens")})
     totals = histogram.agg(F.sum("documents").alias("all_documents"),
