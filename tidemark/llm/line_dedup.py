@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tidemark.session import ensure_checkpoint_dir
 
 #: Letters counted to tell lines apart before their texts are compared; an edit changes two counts at most.
-_COUNTED = "enta"
+_COUNTED = "entahorsi"
 
 #: Most lines whose texts are looked up by sending their codes to every executor; beyond it texts are shuffled.
 BROADCAST_LINES = 1_000_000
@@ -84,15 +84,15 @@ def _lines(docs: DataFrame, id_column: str, text_column: str, min_chars: int) ->
 
 def near_lines(lines: DataFrame, edits: int) -> DataFrame:
     """(code, other): all pairs of different lines at most ``edits`` apart, from (line, size, code)."""
-    # The last four bits of the length and of each count do: lines this close differ by less.
+    # The last three bits of the length and of each count do: they never make lines seem further apart.
     measures = ["size", *(f"(size - length(replace(line, '{c}', '')))" for c in _COUNTED)]
-    mark = " + ".join(f"shiftleft({measure} & 15, {4 * k})" for k, measure in enumerate(measures))
+    mark = " + ".join(f"shiftleft({measure} & 7, {3 * k})" for k, measure in enumerate(measures))
     marked = lines.select("line", "size", "code", F.expr(mark).alias("mark"))
     index = marked.select(F.explode(F.expr(index_keys(edits))).alias("key"), F.col("code").alias("other"),
                           F.col("mark").alias("other_mark")).distinct()
     probes = marked.select(F.explode(F.expr(probe_keys(edits))).alias("key"), "code", "mark")
-    apart = [f"((shiftright(mark, {4 * k}) - shiftright(other_mark, {4 * k})) & 15)" for k in range(len(measures))]
-    counts = " + ".join(f"least({d}, 16 - {d})" for d in apart[1:])
+    apart = [f"((shiftright(mark, {3 * k}) - shiftright(other_mark, {3 * k})) & 7)" for k in range(len(measures))]
+    counts = " + ".join(f"least({d}, 8 - {d})" for d in apart[1:])
     met = probes.join(index, "key").where(f"code != other AND ({apart[0]} > 0 OR code > other) AND {counts} <= {2 * edits}")
     pairs = met.select("code", "other").distinct().checkpoint()
     codes = pairs.select(F.explode(F.array("code", "other")).alias("code")).distinct()
@@ -122,7 +122,7 @@ def repeated_lines(docs: DataFrame, edits: int = 2, min_chars: int = 40, id_colu
     # At most 10,000 lines can each make up over a ten-thousandth of all; of these only the first is searched.
     common = known.where(F.col("times") * 10_000 > total).where("times > 1").select("code", "first")
     searched = lines.join(F.broadcast(common), "code", "left").where("first IS NULL OR first = place")
-    near = near_lines(searched.select("line", "size", "code"), edits)
+    near = near_lines(searched.select("line", "size", "code"), edits).checkpoint()
     either = near.unionByName(near.select(F.col("other").alias("code"), F.col("code").alias("other")))
     earliest = either.join(known.select(F.col("code").alias("other"), F.col("first").alias("near")), "other").groupBy(
         "code").agg(F.min("near").alias("near"))
