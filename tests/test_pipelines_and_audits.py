@@ -15,7 +15,7 @@ from tidemark.operators import model as MD
 from tidemark.operators import panel as P
 from tidemark.operators.features import labelled_features
 from tidemark.plans.pipeline import run_end_to_end, walk_forward
-from tidemark.sources import tables
+from tidemark.sources import files, tables
 from tidemark.streaming.jobs import signal_backtest_stream
 
 
@@ -120,3 +120,34 @@ def test_score_stream_equals_batch_backtest(spark, tmp_path):
     want = B.signal_backtest(B.backtest_rows(B.scored_rows(B.latest_signal_scores(df), labels)))
     got = table.read().select(*want.columns).collect()
     assert not compare_rows(got, want.collect(), want.columns, rel=1e-12, abs_=1e-12)
+
+
+def test_walk_forward_scores_every_row_after_one_class_beginnings(spark):
+    start = dt.date(2024, 1, 1)
+    rows = [(t, start + dt.timedelta(days=d), *[float(d % 7)] * 6, 10, int(d >= 30 and d % 2), start + dt.timedelta(days=d + 3))
+            for t in ("A", "B") for d in range(80)]
+    features = spark.createDataFrame(rows, "ticker string, date date, sharpe_ratio double, sortino_ratio double, rsi double, "
+                                           "volatility double, lag_returns_1d double, lag_returns_5d double, volume bigint, "
+                                           "target int, label_end date")
+    out = walk_forward(features, folds=4, forest=MD.ForestParams(num_trees=3, max_depth=2)).collect()
+    assert {r["fold"] for r in out} == {0, 1, 2, 3} and len(out) == 2 * 64
+    assert {r["probability_of_opportunity"] for r in out if r["fold"] == 0} == {0.0}
+
+
+def test_missing_or_renamed_columns_fail_at_the_scan(spark, small_dir, tmp_path):
+    watch = tables.watchlist(spark, small_dir)
+    watch.withColumnRenamed("Ticker", "ticker").write.parquet(str(tmp_path / "watchlist.parquet"))
+    tables.price_downloads(spark, small_dir).withColumnRenamed("adj_close", "adjusted").write.parquet(
+        str(tmp_path / "price_downloads.parquet"))
+    with pytest.raises(ValueError, match="Ticker"):
+        tables.watchlist(spark, str(tmp_path))
+    with pytest.raises(ValueError, match="adj_close"):
+        tables.price_downloads(spark, str(tmp_path))
+
+
+def test_padded_and_empty_tickers_survive_csv(spark, tmp_path):
+    day = dt.date(2024, 1, 2)
+    rows = [(day, *[0.5] * 6, 3, t, 1) for t in (" AB ", "", "N,A", 'q"x')]
+    features = spark.createDataFrame(rows, files.FEATURE_TABLE_SCHEMA)
+    files.write_features_csv(features, str(tmp_path / "csv"))
+    assert {r["ticker"] for r in files.read_features_csv(spark, str(tmp_path / "csv")).collect()} == {" AB ", "", "N,A", 'q"x'}

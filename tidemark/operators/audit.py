@@ -16,8 +16,8 @@ def restated_price_audit(downloads: DataFrame) -> DataFrame:
     valid = downloads.where(F.col("ticker").isNotNull() & is_valid_price("adj_close"))
     first_key = F.struct("fetched_at", "batch_id", "adj_close")
     out = valid.groupBy("ticker", "date").agg(
-        F.countDistinct("batch_id").alias("runs"),
-        F.countDistinct("adj_close").alias("distinct_values"),
+        F.size(F.collect_set("batch_id")).cast("bigint").alias("runs"),
+        F.size(F.collect_set("adj_close")).cast("bigint").alias("distinct_values"),
         F.min("adj_close").alias("min_adj_close"),
         F.max("adj_close").alias("max_adj_close"),
         F.min(first_key).alias("_first"),
@@ -93,14 +93,18 @@ def coerce_dates(requests: DataFrame) -> DataFrame:
 def price_history_by_request(requests: DataFrame, panel: DataFrame) -> DataFrame:
     """Panel bars of each valid request's tickers inside its [start, end) range.
 
-    Each (request, ticker) pair is expanded to the calendar days of its range
+    Each (request, ticker) pair is expanded to the calendar days of its range,
+    as far as the panel has dates,
     and equi-joined to the panel on (ticker, date), so the work follows the
     output size instead of pairing every request with every bar of a ticker.
     """
     ranges = coerce_dates(requests).where("valid")
     pairs = requested_tickers(requests).join(ranges, "batch_id")
-    days = pairs.select("batch_id", "ticker",
-                        F.explode(F.sequence("start_date", F.date_sub("end_date", 1))).alias("date"))
+    span = panel.agg(F.min("date").alias("first"), F.max("date").alias("last"))
+    clipped = pairs.join(F.broadcast(span)).select(
+        "batch_id", "ticker", F.greatest("start_date", "first").alias("start"),
+        F.least(F.date_sub("end_date", 1), F.col("last")).alias("end")).where("start <= end")
+    days = clipped.select("batch_id", "ticker", F.explode(F.sequence("start", "end")).alias("date"))
     return days.join(panel, ["ticker", "date"]).select("batch_id", "ticker", "date", "adj_close", "volume")
 
 

@@ -59,7 +59,7 @@ def with_daily_returns(rows: DataFrame) -> DataFrame:
     f_now = F.last("adj_close", ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, 0))
     f_prev = F.last("adj_close", ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, -1))
     staged = rows.select("*", f_now.alias("_f_now"), f_prev.alias("_f_prev"))
-    return staged.select("*", (F.col("_f_now") / F.col("_f_prev") - 1).alias("daily_return")) \
+    return staged.select("*", (F.try_divide("_f_now", "_f_prev") - 1).alias("daily_return")) \
         .drop("_f_now", "_f_prev")
 
 

@@ -20,7 +20,7 @@ def forward_return_column(horizon: int = LABEL_HORIZON) -> Column:
     """``p(k + horizon) / p(k) - 1`` over priced rows; NULL on unpriced rows and the last ``horizon``."""
     priced_first = Window.partitionBy("ticker").orderBy(F.col("adj_close").isNull(), F.col("date"))
     p = F.col("adj_close")
-    return F.when(p.isNotNull(), F.lead(p, horizon).over(priced_first) / p - 1)
+    return F.when(p.isNotNull(), F.try_divide(F.lead(p, horizon).over(priced_first), p) - 1)
 
 
 def label_end_column(horizon: int = LABEL_HORIZON) -> Column:

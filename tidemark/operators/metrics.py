@@ -93,9 +93,9 @@ def roc_auc(scored: DataFrame, keys=("model_id",), actual="actual", score="score
     credit = F.col("_pos") * (F.col("_neg_below") + F.col("_neg") / 2.0)
     out = ranked.groupBy(*keys).agg(F.sum("_pos").alias("positives"), F.sum("_neg").alias("negatives"),
                                     F.sum(credit).alias("_credit"))
-    pairs = F.col("positives") * F.col("negatives")
+    pairs = F.col("positives").cast("double") * F.col("negatives")
     return out.select(*keys, "positives", "negatives",
-                      F.when(pairs > 0, F.col("_credit") / pairs.cast("double")).alias("roc_auc"))
+                      F.when(pairs > 0, F.col("_credit") / pairs).alias("roc_auc"))
 
 
 def roc_auc_binned(scored: DataFrame, keys=("model_id",), actual="actual", score="score",
@@ -116,6 +116,6 @@ def roc_auc_binned(scored: DataFrame, keys=("model_id",), actual="actual", score
     credit = F.col("_pos") * (F.col("_below") + F.col("_neg") / 2.0)
     out = ranked.groupBy(*keys).agg(F.sum("_pos").alias("positives"), F.sum("_neg").alias("negatives"),
                                     F.sum(credit).alias("_credit"))
-    pairs = F.col("positives") * F.col("negatives")
+    pairs = F.col("positives").cast("double") * F.col("negatives")
     return out.select(*keys, "positives", "negatives",
-                      F.when(pairs > 0, F.col("_credit") / pairs.cast("double")).alias("roc_auc_approx"))
+                      F.when(pairs > 0, F.col("_credit") / pairs).alias("roc_auc_approx"))

@@ -79,10 +79,14 @@ def table_path(data_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one stored table; tables with a declared schema are read with it."""
     schema = SCHEMAS.get(name)
-    reader = spark.read
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.parquet(table_path(data_dir, name))
+    stored = spark.read.parquet(table_path(data_dir, name))
+    if schema is None:
+        return stored
+    # Parquet would fill a missing column with NULL, so the file's own names are compared first.
+    missing = [c for c in schema.names if c not in stored.columns]
+    if missing:
+        raise ValueError(f"table {name} lacks the columns {missing}; it has {stored.columns}")
+    return spark.read.schema(schema).parquet(table_path(data_dir, name))
 
 
 def price_downloads(spark: SparkSession, data_dir: str) -> DataFrame:
