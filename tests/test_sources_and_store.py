@@ -79,7 +79,43 @@ def test_ingest_resumes_and_is_idempotent(spark, small_dir, tmp_path):
                             F.col("ticker").isNotNull())
     store.merge(first, {"batch_id": -1})
     assert sorted(store.panel().collect()) == want
-    assert store.quarantine().count() == downloads.where(F.col("ticker").isNull()).count()
+
+
+def _bar(run, ticker, day, price, volume=5):
+    return (run, dt.datetime(2024, 3, run), ticker, dt.date(2024, 2, 1) + dt.timedelta(days=day), price, volume)
+
+
+_BARS = "batch_id long, fetched_at timestamp, ticker string, date date, adj_close double, volume long"
+
+
+def test_merging_a_run_again_changes_nothing(spark, tmp_path):
+    runs = [_bar(1, "A", 0, 1.0), _bar(1, None, 0, 2.0), _bar(2, "A", 1, 3.0), _bar(2, None, 1, 4.0), _bar(2, None, 1, 4.0)]
+    downloads = spark.createDataFrame(runs, _BARS)
+    store = ingest(spark, downloads, str(tmp_path / "store"))
+    panel, aside, progress = sorted(store.panel().collect()), store.quarantine().count(), store.last_merged()
+    assert aside == 3 and progress["batch_id"] == 2
+    at = int(dt.datetime(2024, 3, 1, tzinfo=dt.timezone.utc).timestamp() * 1e6)
+    store.merge(downloads.where("batch_id = 1"), {"fetched_at_us": at, "batch_id": 1})
+    assert sorted(store.panel().collect()) == panel
+    assert store.quarantine().count() == aside and store.last_merged() == progress
+
+
+def test_refresh_resumes_after_a_stop_between_merge_and_refresh(spark, tmp_path):
+    """The second run delivers a market date that no ticker had, before the end of the calendar."""
+    from tidemark.operators.features import feature_table
+    from tidemark.plans.refresh import incremental_feature_refresh
+
+    rows = [_bar(1, t, d, 100.0 + (d * k) % 7) for t, k in (("A", 3), ("B", 5)) for d in range(80) if d != 40]
+    rows += [_bar(2, "A", 40, 101.0), _bar(2, None, 40, 1.0), _bar(3, "B", 80, 99.0)]
+    downloads, root = spark.createDataFrame(rows, _BARS), str(tmp_path / "r")
+    first = incremental_feature_refresh(spark, downloads, root, runs_per_refresh=1, max_refreshes=1)
+    assert first.markers()["batch_id"] == 1
+    ingest(spark, downloads.where("batch_id <= 2"), f"{root}/prices")
+    features = incremental_feature_refresh(spark, downloads, root, runs_per_refresh=1)
+    want = sorted(feature_table(canonical_price_panel(downloads)).collect())
+    assert want and sorted(features.read().collect()) == want
+    version = features.table.manifest()["version"]
+    assert incremental_feature_refresh(spark, downloads, root).table.manifest()["version"] == version
 
 
 def test_stream_upsert_equals_batch(spark, small_dir, tmp_path):
@@ -98,8 +134,8 @@ def test_incremental_refresh_equals_full_build(spark, small_dir, tmp_path):
     from tidemark.plans.refresh import incremental_feature_refresh
 
     want = sorted(feature_table(canonical_price_panel(_downloads(spark, small_dir))).collect())
-    got = incremental_feature_refresh(spark, small_dir, root=str(tmp_path / "r"), initial_share=0.8, steps=2)
-    assert sorted(got.collect()) == want
+    got = incremental_feature_refresh(spark, _downloads(spark, small_dir), str(tmp_path / "r"), runs_per_refresh=100)
+    assert sorted(got.read().collect()) == want
 
 
 def test_feature_stream_equals_full_build(spark, small_dir, tmp_path):
