@@ -78,6 +78,20 @@ def test_exact_auc_equals_pair_count_brute_force(spark):
     assert abs(M.roc_auc_binned(df).first()["roc_auc_approx"] - want) <= 0.005
 
 
+def test_binned_auc_holds_for_tiny_scores(spark):
+    """Scores below a millionth, separating the classes, with a third of the rows tied."""
+    rows = [(1, f"T{i}", D1, int(i >= 2000), 0, 1e-9 * max(i, 1000)) for i in range(3000)]
+    df = spark.createDataFrame(rows, "model_id long, ticker string, date date, actual int, predicted int, score double")
+    assert abs(M.roc_auc_binned(df).first()["roc_auc_approx"] - 1.0) <= 0.005
+
+
+def test_longest_dry_spell(spark):
+    days = [dt.date(2020, 1, 1 + 3 * i) for i in range(6)]
+    rows = [(1, d, h) for d, h in zip(days, [1, 0, 0, 2, 0, 0])] + [(2, days[0], 1)]
+    out = B.dry_spells(spark.createDataFrame(rows, "model_id long, date date, hits long")).orderBy("model_id").collect()
+    assert [tuple(r) for r in out] == [(1, 6, 4, 2, days[1], days[2]), (2, 1, 0, 0, None, None)]
+
+
 def test_curve_never_falls_and_overflow_gives_null(spark):
     days = [dt.date(2020, 1, 1) + dt.timedelta(days=i) for i in range(700)]
     rows = [(1, f"T{k}", d, 1, 1, 0.9) for d in days for k in range(100)]

@@ -140,6 +140,44 @@ def signal_backtest(rows: DataFrame, keys=("model_id",)) -> DataFrame:
                       "log_growth")
 
 
+def dry_spells(daily: DataFrame) -> DataFrame:
+    """Per model, the longest run of backtest dates without a paying signal; the earliest of equal ones.
+
+    The input has one row per model and date, so the window is bounded by the calendar.
+    """
+    dry = F.col("hits") == 0
+    by_date = Window.partitionBy("model_id").orderBy("date")
+    marked = daily.select("model_id", "date", F.when(dry, F.col("date")).alias("dry"),
+                          F.count(F.when(~dry, 1)).over(by_date).alias("paid_before"))
+    spells = marked.groupBy("model_id", "paid_before").agg(
+        F.count(F.lit(1)).alias("dates"), F.count("dry").alias("length"), F.min("dry").alias("first"),
+        F.max("dry").alias("last"))
+    longest = F.max(F.when(F.col("length") > 0, F.struct("length", -F.unix_date("first"), "first", "last")))
+    out = spells.groupBy("model_id").agg(F.sum("dates").alias("dates"), F.sum("length").alias("dry_dates"),
+                                         longest.alias("s"))
+    return out.select("model_id", "dates", "dry_dates", F.coalesce("s.length", F.lit(0).cast("bigint")).alias("longest_spell"),
+                      F.col("s.first").alias("spell_start"), F.col("s.last").alias("spell_end"))
+
+
+def current_opportunities(scores: DataFrame, watchlist: DataFrame) -> DataFrame:
+    """Watched tickers that each model signals on its latest date, ranked by probability; ties share a rank.
+
+    Company and sector come from the ticker's latest watchlist entry. Ranks are
+    taken over one date of one model, hence over at most one row per ticker.
+    """
+    last = scores.groupBy("model_id").agg(F.max("date").alias("date"))
+    current = latest_signal_scores(scores.join(last, ["model_id", "date"])).select(
+        "model_id", "ticker", "date", F.coalesce("probability", F.col("prediction").cast("double"))
+        .alias("probability_of_opportunity")).where(F.col("probability_of_opportunity") >= SIGNAL_THRESHOLD)
+    newest = F.struct(F.col("added_on").isNull(), -F.unix_date("added_on"), F.col("company").isNull(), "company",
+                      F.col("sector").isNull(), "sector")
+    entries = watchlist.groupBy(F.col("Ticker").alias("ticker")).agg(F.min(newest).alias("e"))
+    best_first = Window.partitionBy("model_id").orderBy(F.desc("probability_of_opportunity"))
+    return current.join(entries, "ticker").select(
+        "model_id", F.rank().over(best_first).cast("bigint").alias("rank"), "ticker", "date",
+        "probability_of_opportunity", F.col("e.company").alias("company"), F.col("e.sector").alias("sector"))
+
+
 def require_dates(rows: DataFrame) -> None:
     """Fail when any backtest row lacks a date (a cheap, limited probe)."""
     if rows.where(F.col("date").isNull()).limit(1).count() > 0:

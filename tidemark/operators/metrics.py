@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from tidemark.operators.ordering import running_totals
 
-#: Fixed score bins of the approximate ROC area (over [0, 1]).
-ROC_BINS = 1 << 16
+#: Score bins of the approximate ROC area, each holding about the same number of rows.
+ROC_BINS = 1 << 10
 
 
 def _ratio(num: Column, den: Column) -> Column:
@@ -100,17 +100,25 @@ def roc_auc(scored: DataFrame, keys=("model_id",), actual="actual", score="score
 
 def roc_auc_binned(scored: DataFrame, keys=("model_id",), actual="actual", score="score",
                    bins: int = ROC_BINS) -> DataFrame:
-    """Approximate ROC area per key from ``bins`` fixed score bins over [0, 1].
+    """Approximate ROC area per key from about ``bins`` (a power of two) bins at the quantiles of its scores.
 
-    Pairs falling in one bin count half; the error is at most half the share
-    of positive-negative pairs whose scores differ by less than ``1 / bins``.
-    Each key holds at most ``bins + 1`` rows after the first aggregation, so the
-    ranking window is bounded.
+    Scores equal to a quantile have a bin of their own, so frequent scores are
+    ranked exactly. Other pairs falling in one bin count half, which is off by about
+    ``1 / bins`` at most, whatever range the scores have. Each key holds at most
+    ``2 * bins`` rows after the first aggregation, so the ranking window is bounded.
     """
     a = F.col(actual)
-    b = F.least(F.greatest(F.floor(F.col(score) * bins), F.lit(0)), F.lit(bins))
-    per_bin = scored.groupBy(*keys, b.alias("_b")).agg(
-        F.count(F.when(a == 1, 1)).alias("_pos"), F.count(F.when(a == 0, 1)).alias("_neg"))
+    shares = [i / bins for i in range(1, bins)]
+    edges = scored.groupBy(*keys).agg(F.percentile_approx(score, shares, 20 * bins).alias("_edges"))
+    # Binary search for the number of edges below the score.
+    steps = F.array(*[F.lit(1 << k) for k in reversed(range(bins.bit_length() - 1))])
+    below = F.aggregate(steps, F.lit(0), lambda at, step: at + F.when(
+        F.get("_edges", at + step - 1) < F.col(score), step).otherwise(0))
+    placed = scored.join(edges, list(keys)).select(*keys, a.alias("_a"), F.col(score).alias("_s"), "_edges",
+                                                   below.alias("_below_edges"))
+    b = 2 * F.col("_below_edges") + F.get("_edges", F.col("_below_edges")).eqNullSafe(F.col("_s")).cast("int")
+    per_bin = placed.groupBy(*keys, b.alias("_b")).agg(
+        F.count(F.when(F.col("_a") == 1, 1)).alias("_pos"), F.count(F.when(F.col("_a") == 0, 1)).alias("_neg"))
     w = Window.partitionBy(*keys).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
     ranked = per_bin.select("*", F.coalesce(F.sum("_neg").over(w), F.lit(0)).alias("_below"))
     credit = F.col("_pos") * (F.col("_below") + F.col("_neg") / 2.0)

@@ -168,3 +168,46 @@ SELECT sc.model_id, sc.rows, CASE WHEN sc.rows = 0 THEN 0.0 ELSE (sc.tn + sc.tp)
        CASE WHEN 2 * sc.tp + sc.fp + sc.fn = 0 THEN 0.0 ELSE 2 * sc.tp / (2 * sc.tp + sc.fp + sc.fn) END AS f1,
        a.roc_auc, l.last_date, l.log_growth, l.cumulative_strategy_return
 FROM sc JOIN auc a ON a.model_id = sc.model_id JOIN last_curve l ON l.model_id = sc.model_id""")
+
+
+def signal_dry_spell_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per model, the longest run of backtest dates on which no signal paid."""
+    return B.dry_spells(daily_portfolio_return(spark, data_dir))
+
+
+SIGNAL_DRY_SPELL_REPORT_SQL = with_ctes(*_SCORES, body="""
+, numbered AS (
+    SELECT model_id, date, hits, row_number() OVER (PARTITION BY model_id ORDER BY date)
+           - row_number() OVER (PARTITION BY model_id, hits = 0 ORDER BY date) AS island
+    FROM daily
+),
+spells AS (
+    SELECT model_id, count(*) AS length, min(date) AS first, max(date) AS last,
+           row_number() OVER (PARTITION BY model_id ORDER BY count(*) DESC, min(date)) AS place
+    FROM numbered WHERE hits = 0 GROUP BY model_id, island
+)
+SELECT d.model_id, d.dates, d.dry_dates, coalesce(s.length, 0) AS longest_spell, s.first AS spell_start,
+       s.last AS spell_end
+FROM (SELECT model_id, count(*) AS dates, count(*) FILTER (WHERE hits = 0) AS dry_dates FROM daily GROUP BY model_id) d
+LEFT JOIN spells s ON s.model_id = d.model_id AND s.place = 1""")
+
+
+def current_opportunities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Watched companies that each model currently signals, best first."""
+    return B.current_opportunities(tables.signal_scores(spark, data_dir), tables.watchlist(spark, data_dir))
+
+
+CURRENT_OPPORTUNITIES_SQL = with_ctes(*_SCORES, body="""
+, current AS (
+    SELECT model_id, ticker, date, coalesce(probability, CAST(prediction AS DOUBLE)) AS p FROM latest
+    WHERE (model_id, date) IN (SELECT model_id, max(date) FROM latest GROUP BY model_id)
+),
+entries AS (
+    SELECT Ticker AS ticker, company, sector,
+           row_number() OVER (PARTITION BY Ticker ORDER BY added_on DESC NULLS LAST, company NULLS LAST,
+                              sector NULLS LAST) AS place
+    FROM watchlist
+)
+SELECT c.model_id, rank() OVER (PARTITION BY c.model_id ORDER BY c.p DESC) AS rank, c.ticker, c.date,
+       c.p AS probability_of_opportunity, e.company, e.sector
+FROM current c JOIN entries e ON e.ticker = c.ticker AND e.place = 1 WHERE c.p >= 0.5""")

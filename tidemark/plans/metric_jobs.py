@@ -9,6 +9,7 @@ from tidemark.operators import backtest as B
 from tidemark.operators import metrics as M
 from tidemark.plans.backtest_jobs import _SCORES, load_scored
 from tidemark.plans.sql_parts import with_ctes
+from tidemark.session import ensure_checkpoint_dir
 from tidemark.sources import tables
 
 
@@ -93,7 +94,8 @@ def roc_auc_binned(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every registered model side by side: metrics of its stored scores and backtest growth."""
-    scored = load_scored(spark, data_dir)
+    ensure_checkpoint_dir(spark)
+    scored = load_scored(spark, data_dir).checkpoint()
     counts = M.confusion_counts(scored)
     prf = M.precision_recall_f1(counts).select("model_id", "precision", "recall", "f1")
     acc = M.accuracy(counts).select("model_id", "rows", "accuracy")
