@@ -59,7 +59,7 @@ def test_csv_sink_replaces_and_round_trips(spark, tmp_path):
 
 
 def test_ticker_folders_round_trip(spark, tmp_path):
-    panel = panel_rows(spark, {"A B": [1, 2], "007": [3, None]})
+    panel = panel_rows(spark, {"A B": [1, 2], "007": [3, None], "": [4], " x ": [5]})
     files.write_ticker_folders(panel, str(tmp_path / "t"))
     assert sorted(files.read_ticker_folders(spark, str(tmp_path / "t")).collect()) == sorted(panel.collect())
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.operators import panel as P
 from tidemark.plans.sql_parts import CALENDAR_CTE, PANEL_CTE, with_ctes
+from tidemark.session import work_path
 from tidemark.sources import tables
 
 
@@ -63,9 +64,12 @@ FROM (SELECT ticker, min(date) AS first_date, max(date) AS last_date, count(*) A
               WHERE calendar.date BETWEEN s.first_date AND s.last_date) c""")
 
 
-def price_download_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every delivered row failing validation, with the first reason it fails."""
-    return P.quarantined_rows(tables.price_downloads(spark, data_dir))
+def price_download_quarantine(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Write every delivered row failing validation to ``folder``, by the first reason it fails, and return them."""
+    rows = P.quarantined_rows(tables.price_downloads(spark, data_dir))
+    folder = folder or work_path(spark, "price-quarantine")
+    rows.write.partitionBy("reason").parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder)
 
 
 PRICE_DOWNLOAD_QUARANTINE_SQL = """
