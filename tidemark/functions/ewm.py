@@ -29,12 +29,12 @@ from pyspark.sql import functions as F
 _MAX_SCALE_EXPONENT = 300.0
 
 
-def decay(window: int) -> float:
+def decay(window: float) -> float:
     """Weight ratio q of consecutive rows for a centre-of-mass of ``window - 1``."""
     return 1.0 - 1.0 / window
 
 
-def block_size(window: int) -> int:
+def block_size(window: float) -> int:
     """Rows per rescaling block: as many as keep ``q^-B`` below ``e^300``."""
     q = decay(window)
     if q <= 0.0:
@@ -42,7 +42,7 @@ def block_size(window: int) -> int:
     return max(1, int(_MAX_SCALE_EXPONENT / -math.log(q)))
 
 
-def with_ewm_means(df: DataFrame, columns: dict[str, str], window: int, key: str = "ticker",
+def with_ewm_means(df: DataFrame, columns: dict[str, str], window: float, key: str = "ticker",
                    t: str = "t") -> DataFrame:
     """Add one exponentially weighted mean per entry of ``columns`` (output name -> input column).
 

@@ -79,6 +79,22 @@ def classification_report(counts: DataFrame, keys=("model_id",)) -> DataFrame:
     return counts.select(*keys, F.inline(rows))
 
 
+def class_report(counts: DataFrame, areas: DataFrame, key: str = "evaluation") -> DataFrame:
+    """Two rows per key, one for each actual class, with its counts and metrics beside those of the whole key."""
+    tn, fp, fn, tp = (F.col(c) for c in ("tn", "fp", "fn", "tp"))
+
+    def row(actual, as_0, as_1, right, called):
+        support = as_0 + as_1
+        return F.struct(F.lit(actual).alias("actual_class"), support.alias("support"), as_0.alias("predicted_0"),
+                        as_1.alias("predicted_1"), _ratio(right, called).alias("precision"),
+                        _ratio(right, support).alias("recall"), _ratio(2 * right, called + support).alias("f1"))
+
+    classes = F.inline(F.array(row(0, tn, fp, tn, tn + fn), row(1, fn, tp, tp, tp + fp)))
+    return counts.select(key, _ratio(tn + tp, F.col("rows")).alias("accuracy"), classes).join(
+        areas.select(key, "roc_auc"), key).select(key, "actual_class", "support", "predicted_0", "predicted_1", "precision",
+                                                  "recall", "f1", "accuracy", "roc_auc")
+
+
 def roc_auc(scored: DataFrame, keys=("model_id",), actual="actual", score="score") -> DataFrame:
     """Exact ROC area per key; ties count half. NULL when a class is absent.
 

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tidemark.operators import features as FT
 from tidemark.operators import indicators as I
 from tidemark.operators import labels as L
+from tidemark.operators import trend as TD
 from tidemark.plans.panel_jobs import load_panel
 from tidemark.plans.sql_parts import (
     CALENDAR_CTE, FEATURE_CTE, INDICATOR_CTES, LABEL_CTE, PANEL_CTE, rows_from, with_ctes)
@@ -192,3 +193,36 @@ SELECT ticker, date,
         CAST(volume AS DOUBLE)] AS features,
        CAST(target AS DOUBLE) AS label
 FROM features""")
+
+
+def trend_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
+    """MACD and Bollinger Bands of every priced row."""
+    return TD.trend_indicators(load_panel(spark, data_dir))
+
+
+def _span_mean(column: str, span: int, t: str = "t") -> str:
+    q = f"CAST({1 - 2 / (span + 1)!r} AS DOUBLE)"
+    return (f"pow({q}, {t}) * sum({column} * pow({q}, -{t})) OVER (PARTITION BY ticker ORDER BY date)"
+            f" * (1 - {q}) / (1 - pow({q}, {t} + 1))")
+
+
+TREND_INDICATORS_SQL = with_ctes(PANEL_CTE, f"""
+priced AS (
+    SELECT ticker, date, adj_close AS p, row_number() OVER (PARTITION BY ticker ORDER BY date) - 1 AS t
+    FROM panel WHERE adj_close IS NOT NULL
+),
+bands AS (
+    SELECT *, {_span_mean("p", 12)} - {_span_mean("p", 26)} AS m, avg(p) OVER w AS middle, stddev_pop(p) OVER w AS sd
+    FROM priced WINDOW w AS (PARTITION BY ticker ORDER BY date ROWS BETWEEN 19 PRECEDING AND CURRENT ROW)
+),
+lines AS (SELECT ticker, date, {_span_mean("m", 9, "(t - 25)")} AS s FROM bands WHERE t >= 25),
+drawn AS (
+    SELECT b.*, CASE WHEN t >= 25 THEN m END AS macd, CASE WHEN t >= 33 THEN s END AS signal
+    FROM bands b LEFT JOIN lines l ON l.ticker = b.ticker AND l.date = b.date
+)""", body="""
+SELECT ticker, date, CASE WHEN abs(macd) < 1e-9 * p THEN 0 ELSE macd END AS macd,
+       CASE WHEN abs(signal) < 1e-9 * p THEN 0 ELSE signal END AS macd_signal,
+       CASE WHEN abs(macd - signal) < 1e-9 * p THEN 0 ELSE macd - signal END AS macd_histogram,
+       CASE WHEN t >= 19 THEN middle END AS bollinger_middle, CASE WHEN t >= 19 THEN middle + 2 * sd END AS bollinger_upper,
+       CASE WHEN t >= 19 THEN middle - 2 * sd END AS bollinger_lower
+FROM drawn""")
