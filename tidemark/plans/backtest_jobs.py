@@ -10,6 +10,7 @@ from tidemark.operators import labels as L
 from tidemark.operators import metrics as M
 from tidemark.plans.panel_jobs import load_panel
 from tidemark.plans.sql_parts import LABEL_CTE, PANEL_CTE, SCORE_CTES, rows_from, with_ctes
+from tidemark.session import ensure_checkpoint_dir
 from tidemark.sources import tables
 
 _SCORES = (PANEL_CTE, rows_from("panel"), LABEL_CTE, SCORE_CTES)
@@ -137,7 +138,8 @@ FROM bt GROUP BY model_id, ticker""")
 def signal_backtest_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per model: accuracy, precision, recall and F1 of the 0.5-threshold signals, ROC area of the
     probabilities, and the total return of the backtest."""
-    rows = load_backtest_rows(spark, data_dir)
+    ensure_checkpoint_dir(spark)
+    rows = load_backtest_rows(spark, data_dir).checkpoint()
     judged = rows.select("model_id", F.col("actual_outcome").alias("actual"),
                          F.col("predicted_opportunity").alias("predicted"),
                          F.col("probability_of_opportunity").alias("score"))
