@@ -48,9 +48,10 @@ def test_repeated_lines_equal_brute_force(spark):
     lines = [edited(rng, rng.choice(base), rng.choice([0, 0, 1, 2, 3, 4])) for _ in range(160)]
     docs = [(d, "\n".join(lines[d * 4:d * 4 + 4])) for d in range(40)]
     frame = spark.createDataFrame(docs, "doc_id bigint, text string")
-    placed = [((d, n), line) for d, text in docs for n, line in enumerate(text.split("\n")) if len(line) >= 40]
+    placed = [((d, n), line) for d, text in docs for n, line in enumerate(text.split("\n"))]
     close = spark.createDataFrame([(*a, *b, x, y) for (a, x), (b, y) in combinations(placed, 2)],
-                                  "d1 int, n1 int, d2 int, n2 int, x string, y string").where("levenshtein(x, y) <= 2")
+                                  "d1 int, n1 int, d2 int, n2 int, x string, y string").where(
+        "x = y OR least(length(x), length(y)) >= 40 AND levenshtein(x, y) <= 2")
     want = {}
     for r in close.collect():
         want[r.d2, r.n2] = min(want.get((r.d2, r.n2), (99, 0)), (r.d1, r.n1))
@@ -67,6 +68,15 @@ def test_repeated_lines_equal_brute_force(spark):
         assert kept.get(d, "") == "\n".join(left)
 
 
+def test_short_lines_repeat_only_equal_lines(spark):
+    long = "a first line that is long enough to be compared with others"
+    docs = [(1, f"{long}\n\nHaanth."), (2, f"{long}\n\nHaanth."), (3, "Haanth!\n\nHaanth."), (4, "\n \n")]
+    frame = spark.createDataFrame(docs, "doc_id bigint, text string")
+    found = {r.doc_id: [tuple(s) for s in r.repeats] for r in repeated_lines(frame).collect()}
+    assert found == {2: [(0, 1, 0), (2, 1, 2)], 3: [(2, 1, 2)]}
+    assert {r.doc_id: r.text for r in without_repeated_lines(frame).collect()} == {1: docs[0][1], 3: "Haanth!\n", 4: "\n \n"}
+
+
 def test_line_dedup_leaves_odd_documents_alone(odd_documents):
     kept = without_repeated_lines(odd_documents)
     assert kept.columns == odd_documents.columns

@@ -75,11 +75,13 @@ def _document_key(id_column: str, text_column: str) -> F.Column:
     return F.struct(F.col(id_column).alias("id"), F.xxhash64(text_column).alias("text_hash"))
 
 
-def _lines(docs: DataFrame, id_column: str, text_column: str, min_chars: int) -> DataFrame:
+def _lines(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
+    """Every line that isn't blank, with its place."""
     lines = docs.where(F.col(text_column).isNotNull()).select(
         _document_key(id_column, text_column).alias("doc"), F.posexplode(F.split(text_column, "\n")).alias("number", "line"))
-    lines = lines.select(F.struct("doc", "number").alias("place"), "line", F.length("line").alias("size"))
-    return lines.where(F.col("size") >= min_chars).withColumn("code", F.xxhash64("line"))
+    lines = lines.where(F.col("line").rlike(r"\S"))
+    return lines.select(F.struct("doc", "number").alias("place"), "line", F.length("line").alias("size"),
+                        F.xxhash64("line").alias("code"))
 
 
 def near_lines(lines: DataFrame, edits: int) -> DataFrame:
@@ -111,17 +113,19 @@ def repeated_lines(docs: DataFrame, edits: int = 2, min_chars: int = 40, id_colu
     Returns (doc_id, text_hash, repeats); ``repeats`` lists the line number (from
     0), and the document and line number of the earliest line within ``edits``.
     Lines are in the order of document id and line number, and the first of equal
-    lines stays. Lines under ``min_chars`` characters never count as repeats: prose
-    and code share them by chance. Rows alike in id and text are one document;
-    null and empty texts have no lines.
+    lines stays. Lines under ``min_chars`` characters only repeat equal lines, as
+    a few edits make another line of them. Blank lines never count as repeats. Rows
+    alike in id and text are one document; null and empty texts have no lines.
     """
     ensure_checkpoint_dir(docs.sparkSession)
-    lines = _lines(docs, id_column, text_column, min_chars)
-    known = lines.groupBy("code").agg(F.min("place").alias("first"), F.count(F.lit(1)).alias("times")).checkpoint()
-    total = known.agg(F.sum("times")).first()[0] or 0
+    lines = _lines(docs, id_column, text_column)
+    long = F.col("size") >= min_chars
+    known = lines.groupBy("code").agg(F.min("place").alias("first"), F.count(F.lit(1)).alias("times"),
+                                      F.max(long).alias("long")).checkpoint()
+    total = known.where("long").agg(F.sum("times")).first()[0] or 0
     # At most 10,000 lines can each make up over a ten-thousandth of all; of these only the first is searched.
-    common = known.where(F.col("times") * 10_000 > total).where("times > 1").select("code", "first")
-    searched = lines.join(F.broadcast(common), "code", "left").where("first IS NULL OR first = place")
+    common = known.where("long").where(F.col("times") * 10_000 > total).where("times > 1").select("code", "first")
+    searched = lines.where(long).join(F.broadcast(common), "code", "left").where("first IS NULL OR first = place")
     near = near_lines(searched.select("line", "size", "code"), edits).checkpoint()
     either = near.unionByName(near.select(F.col("other").alias("code"), F.col("code").alias("other")))
     earliest = either.join(known.select(F.col("code").alias("other"), F.col("first").alias("near")), "other").groupBy(
@@ -149,5 +153,5 @@ def without_repeated_lines(docs: DataFrame, edits: int = 2, min_chars: int = 40,
     text = F.col(f"row.{text_column}")
     kept = F.expr(f"array_join(filter(split(row.`{text_column}`, '\\n'), (l, i) -> NOT array_contains(gone, i)), '\\n')")
     cleaned = joined.withColumn("rest", F.when(F.col("gone").isNull(), text).otherwise(kept))
-    cleaned = cleaned.where("gone IS NULL OR trim(rest) != ''")
+    cleaned = cleaned.where(F.col("gone").isNull() | F.col("rest").rlike(r"\S"))
     return cleaned.select(*[(F.col("rest") if c == text_column else F.col(f"row.`{c}`")).alias(c) for c in docs.columns])
