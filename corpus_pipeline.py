@@ -15,6 +15,9 @@ from tidemark.llm.jobs import read_table
 from tidemark.llm.tokenizing import default_vocabulary
 from tidemark.session import work_path
 
+#: Column that tells the rows of a stage apart.
+ROW = "_row_number"
+
 
 def good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that the quality network doesn't reject."""
@@ -28,20 +31,31 @@ def fresh_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
     return line_dedup.without_repeated_lines(docs).withColumn("n_chars", F.length("text").cast("bigint"))
 
 
-def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """Documents whose id isn't listed; those without an id stay."""
-    return docs.join(dropped.select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
+def _numbered(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """The rows with a number each, written first so that it stays theirs: ids can be missing or repeated."""
+    path = work_path(spark, "corpus-rows")
+    docs.withColumn(ROW, F.monotonically_increasing_id()).write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def _without(rows: DataFrame, dropped: DataFrame) -> DataFrame:
+    """Numbered rows whose number isn't listed, without the number."""
+    return rows.join(dropped.select(ROW).distinct(), ROW, "left_anti").drop(ROW)
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document of each group of near-duplicates: that with the smallest id."""
-    groups = simhash.simhash_components(docs)
-    return _without(docs, groups.where("doc_id != component_id"))
+    """One row of each group of near-duplicates: that with the smallest id, or any if none has an id."""
+    rows = _numbered(spark, docs)
+    ordered = rows.select(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", ROW).alias("place"), "text")
+    groups = simhash.simhash_components(ordered, id_column="place")
+    return _without(rows, groups.where("doc_id != component_id").select(f"doc_id.{ROW}"))
 
 
 def clean_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that hold no benchmark item."""
-    return _without(docs, decontamination.benchmark_matches(docs, read_table(spark, data_dir, "benchmark")))
+    rows = _numbered(spark, docs)
+    matches = decontamination.benchmark_matches(rows, read_table(spark, data_dir, "benchmark"), id_column=ROW)
+    return _without(rows, matches.withColumnRenamed("doc_id", ROW))
 
 
 def packed_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
