@@ -1,6 +1,7 @@
 """Vector search, shards, benchmark matches and licences against direct computations."""
 
 import os
+import random
 from collections import Counter
 
 import numpy as np
@@ -85,6 +86,27 @@ def test_reworded_questions_need_consistent_values(spark, odd_documents):
     assert benchmark_matches(docs, benchmark.limit(0)).count() == 0
 
 
+def test_copies_of_little_but_placeholders_are_found(spark):
+    items = ["What is 17 + 25 - 8 + 31 - 14 + 6 + 9 - 12?", "Which Famous Old River Flows Through Seven Large European Capital Cities"]
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id int, text string")
+    docs = spark.createDataFrame([(0, f"we ask: {items[0]} and more"), (1, f"it said {items[1]} on the page"),
+                                  (2, "What is 18 + 26 - 9 + 32 - 15 + 7 + 10 - 13?")], "doc_id int, text string")
+    assert {(r.doc_id, r.item_id) for r in benchmark_matches(docs, benchmark).collect()} == {(0, 0), (1, 1)}
+
+
+def test_added_words_do_not_hide_an_item(spark):
+    rng = random.Random(4)
+    plain = ["".join(rng.choice("abcdefghij") for _ in range(5)) for _ in range(60)]
+    named = [("Mary" if k % 7 == 3 else word) for k, word in enumerate(plain)]
+    longer = " ".join(named).replace("Mary", "Mary Ann")
+    padded = " ".join(word + " really" * (k % 12 == 11) for k, word in enumerate(plain))
+    benchmark = spark.createDataFrame([(1, " ".join(named)), (2, " ".join(plain)), (3, longer)], "item_id int, text string")
+    docs = spark.createDataFrame([(1, f"so {longer} then"), (2, f"so {padded} then"), (3, " ".join(named))],
+                                 "doc_id int, text string")
+    got = {(r.doc_id, r.item_id) for r in benchmark_matches(docs, benchmark).collect()}
+    assert got >= {(1, 1), (2, 2), (3, 3), (1, 3), (3, 1)}
+
+
 def test_licences_are_found_and_inherited(spark):
     filler = [(f"lib/pkg/f{i}.py", f"value {i} of the work is set under this name") for i in range(40)]
     rows = filler + [

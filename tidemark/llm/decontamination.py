@@ -5,7 +5,9 @@ placeholders, all else into plain lower-case letters. Documents and benchmark
 items share a template where windows of eight template words are equal. What
 stood in the placeholders must then change consistently: equal values of the
 item correspond to equal values of the document, and different ones to different
-ones, as in a question asked again with other figures.
+ones, as in a question asked again with other figures. Names and numbers of several
+words match those of one word, and windows of little but placeholders match by
+their literal words.
 """
 
 from __future__ import annotations
@@ -37,31 +39,54 @@ def _template(marked: F.Column) -> F.Column:
     return F.regexp_replace(units, rf"{NAME}\p{{L}}+", NAME)
 
 
-def template_windows(texts: DataFrame, id_column: str, text_column: str, words: int, name: str,
-                     least_plain: int = 0) -> DataFrame:
+def template_windows(texts: DataFrame, id_column: str, text_column: str, words: int, name: str) -> DataFrame:
     """(name, windows, position, window, values): every window of a text's template, hashed.
 
-    ``values`` holds the window's own words if it has placeholders, else null;
-    ``windows`` is how many the text has. A shorter text is one window, and a text
-    without words has none. Windows with fewer than ``least_plain`` characters
-    outside placeholders are left out.
+    ``values`` holds the window's own words if it has placeholders, with null for
+    all but the first word of a name or number; ``windows`` is how many positions the
+    text has. A shorter text is one window, and a text without words has none.
+    A window with fewer than ``words`` characters outside placeholders says nothing
+    about its source, so its literal words are hashed, and ``values`` is null.
+    Where a name or number has several words, a second window counts them as one.
     """
     marked = texts.select(F.col(id_column).alias(name), _marked(F.col(text_column)).alias("marked"))
     shaped = marked.where("marked != ''").select(name, "marked", _template(F.col("marked")).alias("template"))
     placeholders = F.regexp_replace("template", f"[^{NAME}{NUMBER}{UNIT} ]+", "")
+    # A placeholder that goes on with the name or number before it gets a dot.
+    placeholders = F.regexp_replace(placeholders, f"(?<={NAME} ){NAME}(?= |$)|(?<={NUMBER} ){NUMBER}(?= |$)", ".")
+    plain = F.translate("template", NAME + NUMBER + UNIT, "")
     split = shaped.select(name, F.split(F.lower("marked"), " ").alias("own"), F.split("template", " ").alias("template"),
-                          F.split(placeholders, " ").alias("placeholders"))
+                          F.split(placeholders, " ").alias("placeholders"), F.split(plain, " ").alias("plain"))
     # Each word is hashed once; a window's hash is taken over those of its words.
     split = split.withColumn("codes", F.transform("template", lambda word: F.xxhash64(word)))
-    places = f"sequence(1, greatest(size(template) - {words - 1}, 1))"
-    if least_plain:
-        plain = f"length(translate(array_join(slice(template, i, {words}), ''), '{NAME}{NUMBER}{UNIT}', ''))"
-        places = f"filter({places}, i -> {plain} >= {least_plain})"
-    window = F.expr(f"""transform({places}, i -> named_struct(
-        'position', i, 'window', xxhash64(slice(codes, i, {words})),
-        'values', if(array_max(slice(placeholders, i, {words})) != '', slice(own, i, {words}), NULL)))""")
+    split = split.withColumn("own_values", F.expr("""if(array_contains(placeholders, '.'),
+        transform(own, (word, k) -> if(placeholders[k] = '.', NULL, word)), own)"""))
+    split = split.withColumn("starts", F.expr("""if(array_contains(placeholders, '.'),
+        filter(sequence(1, size(own)), k -> placeholders[k - 1] != '.'), array())"""))
+    for column in ("codes", "own_values", "plain"):
+        split = split.withColumn(f"joined_{column}", F.expr(f"transform(starts, k -> {column}[k - 1])"))
+    literal = f"""xxhash64(transform(split(translate(array_join(slice(own, i, {words}), ' '), '{NAME}', ''), ' '),
+        word -> xxhash64(word)))"""
+    window = f"""transform(sequence(1, greatest(size(template) - {words - 1}, 1)), i ->
+        if(array_max(slice(placeholders, i, {words})) = '',
+            named_struct('position', i, 'window', xxhash64(slice(codes, i, {words})), 'values', CAST(NULL AS array<string>)),
+        if(length(array_join(slice(plain, i, {words}), '')) < {words},
+            named_struct('position', i, 'window', {literal}, 'values', CAST(NULL AS array<string>)),
+            named_struct('position', i, 'window', xxhash64(slice(codes, i, {words})), 'values', slice(own_values, i, {words})))))"""
+    joined = f"""transform(filter(if(size(starts) < {words}, array(), sequence(1, size(starts) - {words - 1})), j ->
+            starts[j + {words - 2}] - starts[j - 1] >= {words}
+            AND length(array_join(slice(joined_plain, j, {words}), '')) >= {words}), j ->
+        named_struct('position', starts[j - 1], 'window', xxhash64(slice(joined_codes, j, {words})),
+            'values', slice(joined_own_values, j, {words})))"""
     return split.select(name, F.greatest(F.size("template") - (words - 1), F.lit(1)).alias("windows"),
-                        F.explode(window).alias("w")).select(name, "windows", "w.*")
+                        F.explode(F.expr(f"if(size(starts) = 0, {window}, concat({window}, {joined}))")).alias("w")).select(
+                            name, "windows", "w.*")
+
+
+def _consistent(pairs: str) -> str:
+    """SQL: whether equal values correspond to equal values, and different ones to different ones."""
+    return (f"(size({pairs}) = size(array_distinct({pairs}.item_values)) AND "
+            f"size({pairs}) = size(array_distinct({pairs}.values)))")
 
 
 def benchmark_matches(docs: DataFrame, benchmark: DataFrame, words: int = 8, share: float = 0.3,
@@ -70,13 +95,11 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, words: int = 8, sha
     """(doc_id, item_id, matched, windows, reworded): the items that each document contains.
 
     A document contains an item if it holds at least ``share`` of the item's template
-    windows in their order and place, with consistent values. ``reworded`` tells
-    whether any value differs. Rows without an id or text match nothing, and a
+    windows in one passage, with consistent values; words may be added or missing
+    between windows. ``reworded`` tells whether any value differs. Rows without an id or text match nothing, and a
     repeated row counts once. Items equal in text are reported one by one.
     """
-    # A window of little but placeholders says nothing about its source.
-    items = template_windows(benchmark.where(F.col(item_column).isNotNull()), item_column, item_text_column, words,
-                             "item_id", least_plain=words)
+    items = template_windows(benchmark.where(F.col(item_column).isNotNull()), item_column, item_text_column, words, "item_id")
     items = items.distinct().withColumnsRenamed({"position": "item_position", "values": "item_values"})
     found = template_windows(docs.where(F.col(id_column).isNotNull()), id_column, text_column, words, "doc_id").drop("windows")
     if items.count() <= BROADCAST_WINDOWS:
@@ -85,9 +108,21 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, words: int = 8, sha
     placed = ["doc_id", "item_id", "shift", "windows"]
     # Values are compared over all windows of a match; an item's length bounds how many there are.
     pairs = F.flatten(F.collect_set(F.expr("coalesce(arrays_zip(item_values, values), array())")))
-    matches = met.groupBy(*placed).agg(F.countDistinct("item_position").alias("matched"), F.array_distinct(pairs).alias("pairs"))
-    consistent = ("size(pairs) = size(array_distinct(pairs.item_values)) AND "
-                  "size(pairs) = size(array_distinct(pairs.values))")
-    return matches.where(consistent).where(F.col("matched") >= share * F.col("windows")).groupBy("doc_id", "item_id").agg(
-        F.max("matched").alias("matched"), F.max("windows").alias("windows"),
+    pairs = F.filter(F.array_distinct(pairs), lambda p: p["item_values"].isNotNull() & p["values"].isNotNull())
+    shifts = met.groupBy(*placed).agg(F.collect_set("item_position").alias("positions"), pairs.alias("pairs"))
+    shifts = shifts.where(_consistent("pairs"))
+    # Added or missing words move the shift. Stretches twice as long as the item overlap by half, so one holds the passage.
+    stretch = F.expr(f"explode(array(shift - pmod(shift, 2 * (windows + {words})), "
+                     f"shift - pmod(shift + windows + {words}, 2 * (windows + {words}))))")
+    passages = shifts.withColumn("stretch", stretch).groupBy("doc_id", "item_id", "windows", "stretch").agg(
+        F.sum(F.size("positions")).alias("most"),
+        F.sort_array(F.collect_list(F.struct(F.size("positions").alias("matched"), "shift", "positions", "pairs")), False).alias("found"))
+    # The shift with most windows comes first; others join it as long as all values stay consistent.
+    joined = F.expr(f"""aggregate(found, named_struct('positions', slice(found[0].positions, 1, 0), 'pairs', slice(found[0].pairs, 1, 0)),
+        (passage, s) -> transform(array(array_union(passage.pairs, s.pairs)), pairs -> if({_consistent("pairs")},
+            named_struct('positions', array_union(passage.positions, s.positions), 'pairs', pairs), passage))[0])""")
+    matches = passages.where(F.col("most") >= share * F.col("windows")).select("doc_id", "item_id", "windows", joined.alias("passage"))
+    matches = matches.select("doc_id", "item_id", "windows", F.size("passage.positions").alias("matched"), "passage.pairs")
+    return matches.where(F.col("matched") >= share * F.col("windows")).groupBy("doc_id", "item_id").agg(
+        F.max("matched").cast("bigint").alias("matched"), F.max("windows").alias("windows"),
         F.min(F.expr("exists(pairs, p -> p.item_values != p.values)")).alias("reworded"))
