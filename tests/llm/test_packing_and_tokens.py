@@ -12,15 +12,14 @@ from tidemark.llm.bin_packing import Evolution, best_fit, crossover, pack_pieces
 from tidemark.llm.token_counts import length_histogram, token_lengths
 from tidemark.llm.tokenizing import TextEncoder, default_vocabulary
 
-ODD_TEXTS = ["", None, "a  b", "a   b\n  c", " x", "x ", "a\n b", "\n\n b", "it's 's 12", "<|endoftext|> a", "é\xa0 b",
+ODD_TEXTS = ["", None, "a  b", "a   b\n  c", " x", "x ", "a\n b", "\n\n b", "it's 's 12", "<|endoftext|> a", "a b <|endoftext|>", "<|endoftext|>",
+             "a <|endoftext|>\n b<|endoftext|><|endoftext|>  c", "<|endoftext |> a", "é\xa0 b",
              "tab\t x \ty", "x\x1c y", "a\r b\r\nc d\n", "a\x0b b", "\x85 a", "日本 語 。", "🙂 🙂"]
 
 
 @pytest.fixture(scope="module")
 def tokenizer():
-    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    tokenizer.encode_special_tokens = True
-    return tokenizer
+    return Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
 
 
 def test_ids_equal_the_plain_tokenizer(documents, tokenizer):

@@ -20,6 +20,9 @@ import tiktoken
 #: How the byte-level vocabulary cuts a text before it merges bytes.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+#: The vocabulary's one special token; its id follows those of all others.
+END_OF_TEXT = "<|endoftext|>"
+
 #: Texts in which white space touches a space are encoded in one go.
 _TOUCHING_SPACE = r" [\s\x0b\x85\pZ]|[\s\x0b\x85\pZ] $"
 
@@ -30,18 +33,19 @@ def default_vocabulary() -> str:
 
 
 class TextEncoder:
-    """Encodes batches of texts with one vocabulary; strings of special tokens count as ordinary text."""
+    """Encodes batches of texts with one vocabulary; ``END_OF_TEXT`` in a text is a single id."""
 
     def __init__(self, vocabulary: str):
         with open(vocabulary, "rb") as lines:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-        self.encoding = tiktoken.Encoding("corpus", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+        self.encoding = tiktoken.Encoding("corpus", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks,
+                                          special_tokens={END_OF_TEXT: max(ranks.values()) + 1})
         self.mark = ranks[b"\r"]
 
     def batch(self, texts: pa.Array) -> EncodedTexts:
         """Encode an Arrow array of strings; a null text counts as empty."""
         texts = pc.fill_null(texts, "")
-        whole = pc.match_substring_regex(texts, _TOUCHING_SPACE)
+        whole = pc.or_(pc.match_substring_regex(texts, _TOUCHING_SPACE), pc.match_substring(texts, END_OF_TEXT))
         words = pc.split_pattern(pc.if_else(whole, "", texts), " ")
         coded = words.values.dictionary_encode()
         starts = np.asarray(words.offsets, dtype=np.int64)
@@ -51,7 +55,7 @@ class TextEncoder:
         for i in np.flatnonzero(np.asarray(whole)):
             opening[i] = texts[int(i)].as_py()
         ids, ends = self._words(coded.dictionary.to_pylist())
-        own = [self.encoding.encode_ordinary(word) for word in opening]
+        own = [self.encoding.encode(word, allowed_special="all") for word in opening]
         index[starts[:-1]] = len(ends) + np.arange(len(own))
         sizes = np.concatenate([np.diff(ends, prepend=0), np.fromiter(map(len, own), np.int64, len(own))])
         ids = np.concatenate([ids, np.fromiter((i for word in own for i in word), np.uint32)])
