@@ -22,6 +22,9 @@ UNITS = ("mm", "cm", "m", "km", "in", "ft", "mi", "mg", "g", "kg", "lb", "oz", "
 #: What marks a name, a number and a unit in a template.
 NAME, NUMBER, UNIT = "\x01", "\x02", "\x03"
 
+#: What marks a word that goes on with the name or number before it.
+NEXT = "\x04"
+
 #: Most window rows of the benchmark that are sent to every executor; beyond it both sides are shuffled.
 BROADCAST_WINDOWS = 1_000_000
 
@@ -42,42 +45,41 @@ def _template(marked: F.Column) -> F.Column:
 def template_windows(texts: DataFrame, id_column: str, text_column: str, words: int, name: str) -> DataFrame:
     """(name, windows, position, window, values): every window of a text's template, hashed.
 
-    ``values`` holds the window's own words if it has placeholders, with null for
-    all but the first word of a name or number; ``windows`` is how many positions the
-    text has. A shorter text is one window, and a text without words has none.
+    ``values`` holds the window's own words if it has placeholders; all but the
+    first word of a name or number begin with a mark. ``windows`` is how
+    many positions the text has. A shorter text is one window, and a text without words has none.
     A window with fewer than ``words`` characters outside placeholders says nothing
     about its source, so its literal words are hashed, and ``values`` is null.
     Where a name or number has several words, a second window counts them as one.
     """
     marked = texts.select(F.col(id_column).alias(name), _marked(F.col(text_column)).alias("marked"))
     shaped = marked.where("marked != ''").select(name, "marked", _template(F.col("marked")).alias("template"))
-    placeholders = F.regexp_replace("template", f"[^{NAME}{NUMBER}{UNIT} ]+", "")
-    # A placeholder that goes on with the name or number before it gets a dot.
-    placeholders = F.regexp_replace(placeholders, f"(?<={NAME} ){NAME}(?= |$)|(?<={NUMBER} ){NUMBER}(?= |$)", ".")
+    # Each pattern begins with what it replaces, which is rare, and looks around only there.
+    runs = F.regexp_replace("template",
+                            f"{NAME}(?<=(?: |^){NAME} {NAME})(?= |$)|{NUMBER}(?<=(?: |^){NUMBER} {NUMBER})(?= |$)", NEXT)
+    placeholders = F.regexp_replace(runs, f"[^{NAME}{NUMBER}{UNIT}{NEXT} ]+", "")
+    own = F.regexp_replace("marked", rf"{NAME}(?<={NAME}\p{{L}}{{1,40}} {NAME})", NEXT)
+    own = F.regexp_replace(own, r" (?=\p{N}++(?: |$))(?<=(?: |^)\p{N}{1,40} )", f" {NEXT}")
     plain = F.translate("template", NAME + NUMBER + UNIT, "")
-    split = shaped.select(name, F.split(F.lower("marked"), " ").alias("own"), F.split("template", " ").alias("template"),
+    split = shaped.select(name, F.split(F.lower(own), " ").alias("own"), F.split("template", " ").alias("template"),
                           F.split(placeholders, " ").alias("placeholders"), F.split(plain, " ").alias("plain"))
     # Each word is hashed once; a window's hash is taken over those of its words.
     split = split.withColumn("codes", F.transform("template", lambda word: F.xxhash64(word)))
-    split = split.withColumn("own_values", F.expr("""if(array_contains(placeholders, '.'),
-        transform(own, (word, k) -> if(placeholders[k] = '.', NULL, word)), own)"""))
-    split = split.withColumn("starts", F.expr("""if(array_contains(placeholders, '.'),
-        filter(sequence(1, size(own)), k -> placeholders[k - 1] != '.'), array())"""))
-    for column in ("codes", "own_values", "plain"):
-        split = split.withColumn(f"joined_{column}", F.expr(f"transform(starts, k -> {column}[k - 1])"))
-    literal = f"""xxhash64(transform(split(translate(array_join(slice(own, i, {words}), ' '), '{NAME}', ''), ' '),
+    split = split.withColumn("starts", F.expr(f"""if(array_contains(placeholders, '{NEXT}'),
+        filter(sequence(1, size(own)), k -> placeholders[k - 1] != '{NEXT}'), array())"""))
+    literal = f"""xxhash64(transform(split(translate(array_join(slice(own, i, {words}), ' '), '{NAME}{NEXT}', ''), ' '),
         word -> xxhash64(word)))"""
     window = f"""transform(sequence(1, greatest(size(template) - {words - 1}, 1)), i ->
         if(array_max(slice(placeholders, i, {words})) = '',
             named_struct('position', i, 'window', xxhash64(slice(codes, i, {words})), 'values', CAST(NULL AS array<string>)),
         if(length(array_join(slice(plain, i, {words}), '')) < {words},
             named_struct('position', i, 'window', {literal}, 'values', CAST(NULL AS array<string>)),
-            named_struct('position', i, 'window', xxhash64(slice(codes, i, {words})), 'values', slice(own_values, i, {words})))))"""
+            named_struct('position', i, 'window', xxhash64(slice(codes, i, {words})), 'values', slice(own, i, {words})))))"""
     joined = f"""transform(filter(if(size(starts) < {words}, array(), sequence(1, size(starts) - {words - 1})), j ->
             starts[j + {words - 2}] - starts[j - 1] >= {words}
-            AND length(array_join(slice(joined_plain, j, {words}), '')) >= {words}), j ->
-        named_struct('position', starts[j - 1], 'window', xxhash64(slice(joined_codes, j, {words})),
-            'values', slice(joined_own_values, j, {words})))"""
+            AND length(array_join(transform(slice(starts, j, {words}), k -> plain[k - 1]), '')) >= {words}), j ->
+        named_struct('position', starts[j - 1], 'window', xxhash64(transform(slice(starts, j, {words}), k -> codes[k - 1])),
+            'values', transform(slice(starts, j, {words}), k -> own[k - 1])))"""
     return split.select(name, F.greatest(F.size("template") - (words - 1), F.lit(1)).alias("windows"),
                         F.explode(F.expr(f"if(size(starts) = 0, {window}, concat({window}, {joined}))")).alias("w")).select(
                             name, "windows", "w.*")
@@ -96,8 +98,9 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, words: int = 8, sha
 
     A document contains an item if it holds at least ``share`` of the item's template
     windows in one passage, with consistent values; words may be added or missing
-    between windows. ``reworded`` tells whether any value differs. Rows without an id or text match nothing, and a
-    repeated row counts once. Items equal in text are reported one by one.
+    between windows. ``reworded`` tells whether any value differs. Rows without an id or
+    text match nothing, and a repeated row counts once. Items equal in text are
+    reported one by one.
     """
     items = template_windows(benchmark.where(F.col(item_column).isNotNull()), item_column, item_text_column, words, "item_id")
     items = items.distinct().withColumnsRenamed({"position": "item_position", "values": "item_values"})
@@ -108,7 +111,7 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, words: int = 8, sha
     placed = ["doc_id", "item_id", "shift", "windows"]
     # Values are compared over all windows of a match; an item's length bounds how many there are.
     pairs = F.flatten(F.collect_set(F.expr("coalesce(arrays_zip(item_values, values), array())")))
-    pairs = F.filter(F.array_distinct(pairs), lambda p: p["item_values"].isNotNull() & p["values"].isNotNull())
+    pairs = F.filter(F.array_distinct(pairs), lambda p: ~(p["item_values"].startswith(NEXT) | p["values"].startswith(NEXT)))
     shifts = met.groupBy(*placed).agg(F.collect_set("item_position").alias("positions"), pairs.alias("pairs"))
     shifts = shifts.where(_consistent("pairs"))
     # Added or missing words move the shift. Stretches twice as long as the item overlap by half, so one holds the passage.
