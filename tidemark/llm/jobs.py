@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tidemark.llm import (
     bin_packing,
     decontamination,
+    importance_sampling,
     line_dedup,
     quality,
     secret_scan,
@@ -82,3 +83,9 @@ def token_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """What every context limit means for the corpus, from the exact histogram of document lengths."""
     lengths = token_counts.token_lengths(read_table(spark, data_dir, "documents"), default_vocabulary())
     return token_counts.length_histogram(lengths)
+
+
+def target_like_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A tenth of the documents, drawn so that they resemble the benchmark texts; all others unranked."""
+    return importance_sampling.draw_like_target(read_table(spark, data_dir, "documents"),
+                                                read_table(spark, data_dir, "benchmark"))
