@@ -10,6 +10,7 @@ from tidemark.llm import (
     decontamination,
     importance_sampling,
     line_dedup,
+    passage_dedup,
     quality,
     secret_scan,
     sharding,
@@ -89,3 +90,9 @@ def target_like_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """A tenth of the documents, drawn so that they resemble the benchmark texts; all others unranked."""
     return importance_sampling.draw_like_target(read_table(spark, data_dir, "documents"),
                                                 read_table(spark, data_dir, "benchmark"))
+
+
+def documents_without_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words each document loses to passages of 35 words that occur again, and a checksum of the rest."""
+    rest = passage_dedup.without_repeated_passages(read_table(spark, data_dir, "documents"))
+    return rest.select("doc_id", "n_words", "n_removed", F.sha2(F.col("kept").cast("binary"), 256).alias("kept_sha256"))
