@@ -15,12 +15,12 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.llm.joins import join_crowded
 from tidemark.llm.word_index import WordIndex, repeated_passages
-from tidemark.session import ensure_checkpoint_dir
+from tidemark.session import work_path
 
 #: Words in the groups that name a passage's shard.
 GROUP = 8
@@ -132,10 +132,18 @@ def _stretches(docs: DataFrame, length: int, crowded: np.ndarray | None = None)
     return docs.mapInArrow(scan, f"doc {doc}, shard bigint, code bigint, start bigint, passages bigint, groups bigint")
 
 
-def _distinct(stretches: DataFrame) -> DataFrame:
-    """One row for each different stretch: how often it occurs, and one place to read it from."""
-    return stretches.groupBy("shard", "code").agg(
-        F.count(F.lit(1)).alias("times"), F.sum("groups").alias("groups"), F.min(F.struct("doc", "start", "passages")).alias("place"))
+def _stored(table: DataFrame, name: str) -> DataFrame:
+    """A table written to the shared work folder, which takes less room there than a checkpoint."""
+    path = work_path(table.sparkSession, name)
+    table.write.parquet(path)
+    return table.sparkSession.read.parquet(path)
+
+
+def _meeting(stretches: DataFrame) -> DataFrame:
+    """The stretches whose shard is named more than once, and that may thus hold repeated passages."""
+    shards = stretches.groupBy("shard").agg(F.sum("groups").alias("named"), F.count(F.lit(1)).alias("times"))
+    shards = shards.where("named > 1").select("shard", "times").checkpoint()
+    return join_crowded(stretches.drop("groups"), shards, "shard", "times").drop("times")
 
 
 def _cut(length: int):
@@ -244,19 +252,20 @@ def without_repeated_passages(docs: DataFrame, length: int = 35, id_column: str
     Repeated rows are copies of each other. Ids can be null or repeated.
     """
     spark = docs.sparkSession
-    ensure_checkpoint_dir(spark)
     doc = F.struct(F.col(id_column).alias("id"), F.xxhash64(text_column).alias("text_hash"))
     texts = docs.select(doc.alias("doc"), F.col(text_column).alias("text"))
-    stretches = _stretches(texts, length).checkpoint()
-    different = stretches.select("shard", "code").distinct().groupBy("shard").agg(F.count(F.lit(1)).alias("n"))
+    stretches = _stored(_stretches(texts, length), "stretches")
     limit = max(CROWDED, stretches.count() // MOST_CROWDED)
+    stretches = _stored(_meeting(stretches), "meeting-stretches")
+    different = stretches.select("shard", "code").distinct().groupBy("shard").agg(F.count(F.lit(1)).alias("n"))
     crowded = different.where(F.col("n") > limit).select("shard").toPandas()["shard"].to_numpy(np.int64)
     if len(crowded):
         listed = spark.createDataFrame([(int(s),) for s in crowded], "shard bigint")
-        stretches = stretches.join(F.broadcast(listed), "shard", "left_anti").unionByName(
-            _stretches(texts, length, crowded).checkpoint())
-    shared = _distinct(stretches).withColumn("all", F.sum("groups").over(Window.partitionBy("shard"))).where("all > 1")
-    asked = shared.groupBy("place.doc").agg(F.collect_list(
+        alone = _meeting(_stored(_stretches(texts, length, crowded), "single-passages"))
+        stretches = _stored(stretches.join(F.broadcast(listed), "shard", "left_anti").unionByName(alone), "meeting-stretches")
+    asked = stretches.groupBy("shard", "code").agg(F.count(F.lit(1)).alias("times"),
+                                                   F.min(F.struct("doc", "start", "passages")).alias("place"))
+    asked = asked.groupBy("place.doc").agg(F.collect_list(
         F.struct("place.start", "place.passages", "shard", "code", "times")).alias("asked"))
     sent = texts.join(asked, "doc").select("text", "asked").mapInArrow(
         _cut(length), "shard bigint, code bigint, times bigint, words binary")
@@ -267,7 +276,6 @@ def without_repeated_passages(docs: DataFrame, length: int = 35, id_column: str
     covered = join_crowded(places, found, "stretch", "times").select(
         "doc", F.explode(F.expr("transform(covered, c -> struct(start + c.begin AS begin, start + c.end AS end))")).alias("c"))
     repeated = covered.groupBy("doc").agg(F.collect_list("c").alias("repeated"))
-    rows = docs.select(doc.alias("doc"), F.col(id_column).alias("doc_id"), F.col(text_column).alias("text"))
-    key = docs.select(F.col(id_column).alias("doc_id")).schema["doc_id"].dataType.simpleString()
-    return rows.join(repeated, "doc", "left").select("doc_id", "text", "repeated").mapInArrow(
+    key = texts.schema["doc"].dataType["id"].dataType.simpleString()
+    return texts.join(repeated, "doc", "left").select(F.col("doc.id").alias("doc_id"), "text", "repeated").mapInArrow(
         _kept, f"doc_id {key}, n_words bigint, n_removed bigint, kept string")
