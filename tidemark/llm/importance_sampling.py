@@ -26,6 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.operators.ordering import row_positions
+from tidemark.session import ensure_checkpoint_dir
 
 #: Bytes to letters and digits in lower case, all else in ASCII to the delimiter; other characters stay.
 _PLAIN = bytes(b if b >= 0x80 or chr(b).isdigit() or chr(b).islower() else b + 32 if chr(b).isupper() else 32
@@ -185,7 +186,8 @@ def draw_like_target(docs: DataFrame, target: DataFrame, percent: int = 10, min_
                  pa.array(weights)], ["doc_id", "words", "n_features", "weight"])
 
     key = rows.schema["doc_id"].dataType.simpleString()
-    weighed = rows.mapInArrow(weigh, f"doc_id {key}, words bigint, n_features bigint, weight bigint")
+    ensure_checkpoint_dir(docs.sparkSession)
+    weighed = rows.mapInArrow(weigh, f"doc_id {key}, words bigint, n_features bigint, weight bigint").checkpoint()
     scored = weighed.withColumn("score", F.col("weight") + _noise(seed, F.col("doc_id"))).withColumn(
         "open", F.col("words") >= min_words)
     ranked = row_positions(scored, [], [F.desc("open"), F.desc("score"), F.asc("doc_id")], name="rank")
