@@ -1,6 +1,7 @@
 """Whole-workload runs and audits: failure modes, no look-ahead, stream equals batch, parsing cases."""
 
 import datetime as dt
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -13,7 +14,7 @@ from tidemark.operators import backtest as B
 from tidemark.operators import labels as L
 from tidemark.operators import model as MD
 from tidemark.operators import panel as P
-from tidemark.operators.features import labelled_features
+from tidemark.operators.features import feature_table, labelled_features
 from tidemark.plans.pipeline import run_end_to_end, walk_forward
 from tidemark.sources import files, tables
 from tidemark.streaming.jobs import signal_backtest_stream
@@ -99,6 +100,36 @@ def test_end_to_end_needs_a_ticker_list(spark, small_dir, tmp_path):
                        str(tmp_path / "e"))
 
 
+def test_end_to_end_run_stores_and_reports_what_it_returns(spark, tmp_path):
+    panel = _random_panel(spark, tickers=4, days=150)
+    downloads = panel.selectExpr("1L AS batch_id", "timestamp'2030-01-01' AS fetched_at", "*")
+    watch = spark.createDataFrame([("T0",), ("T1",), ("T1",), ("T3",), ("none",)], "Ticker string")
+    run = run_end_to_end(spark, watch, downloads, str(tmp_path), forest=MD.ForestParams(num_trees=5, max_depth=4))
+    features = sorted(feature_table(panel.where("ticker != 'T2'")).collect())
+    assert features and sorted(files.read_features_csv(spark, run.features_path).collect()) == features
+    stored = spark.createDataFrame(features, files.FEATURE_TABLE_SCHEMA)
+    scores = {(r.ticker, r.date): r.probability for r in MD.score(MD.load_model(str(tmp_path / "model")), stored).collect()}
+    rows = run.backtest.collect()
+    assert {(r.ticker, r.date): r.actual_outcome for r in rows} == {(r.ticker, r.date): r.target for r in features}
+    paid, hits = {}, Counter()
+    for r in rows:
+        assert r.probability_of_opportunity == pytest.approx(scores[r.ticker, r.date])
+        assert r.predicted_opportunity == int(r.probability_of_opportunity >= 0.5)
+        assert r.daily_strategy_return == (0.02 if r.predicted_opportunity and r.actual_outcome else 0)
+        paid[r.date] = paid.get(r.date, 0) + r.daily_strategy_return
+        hits[r.actual_outcome, r.predicted_opportunity] += 1
+    growth = np.cumsum([np.log1p(paid[d]) for d in sorted(paid)])
+    assert [r.log_growth for r in sorted(rows, key=lambda r: r.date)] == pytest.approx(
+        [growth[sorted(paid).index(r.date)] for r in sorted(rows, key=lambda r: r.date)])
+    metrics = spark.read.parquet(str(tmp_path / "backtest_metrics")).first()
+    assert (metrics.tn, metrics.fp, metrics.fn, metrics.tp) == (hits[0, 0], hits[0, 1], hits[1, 0], hits[1, 1])
+    assert metrics.accuracy == pytest.approx((hits[0, 0] + hits[1, 1]) / len(rows))
+    assert spark.read.parquet(str(tmp_path / "total_return")).first().log_growth == pytest.approx(growth[-1])
+    summary = spark.read.parquet(str(tmp_path / "test_summary")).first()
+    assert summary.train_rows + summary.test_rows == len(rows)
+    assert sum(r["count"] for r in spark.read.parquet(str(tmp_path / "test_confusion")).collect()) == summary.test_rows
+
+
 def test_score_stream_equals_batch_backtest(spark, tmp_path):
     panel = _random_panel(spark, tickers=3, days=120)
     labels = L.threshold_label(panel).checkpoint(eager=True)

@@ -100,6 +100,30 @@ def test_merging_a_run_again_changes_nothing(spark, tmp_path):
     assert store.quarantine().count() == aside and store.last_merged() == progress
 
 
+def test_rows_without_a_fetch_time_are_merged_and_lose_to_others(spark, tmp_path):
+    untimed = [(7, None, "A", dt.date(2024, 2, 1), 9.0, 1), (7, None, "C", dt.date(2024, 2, 1), 8.0, 1),
+               (7, None, None, dt.date(2024, 2, 1), 8.0, 1)]
+    rows = [_bar(1, "A", 0, 1.0), _bar(2, "A", 1, 3.0), _bar(3, "B", 1, 4.0)]
+    downloads = spark.createDataFrame(rows + untimed, _BARS)
+    want = sorted(canonical_with_lineage(downloads).collect(), key=str)
+    assert len(want) == 4
+    for size in (None, 1):
+        store = ingest(spark, downloads, str(tmp_path / f"store-{size}"), runs_per_merge=size)
+        assert sorted(store.panel().collect(), key=str) == want and store.last_merged()["batch_id"] == 3
+    late = spark.createDataFrame([(8, None, "D", dt.date(2024, 2, 1), 7.0, 1)], _BARS)
+    store = ingest(spark, late, store.root)
+    assert store.panel().count() == 5 and store.last_merged()["batch_id"] == 3 and store.quarantine().count() == 1
+
+
+def test_quarantine_is_the_same_run_by_run_and_all_at_once(spark, tmp_path):
+    # One batch number fetched at two times is two runs.
+    rows = [_bar(1, None, 0, 1.0), _bar(2, None, 1, 2.0), _bar(2, "A", 1, 2.0)]
+    downloads = spark.createDataFrame([(5, *row[1:]) for row in rows], _BARS)
+    for size in (None, 1):
+        store = ingest(spark, downloads, str(tmp_path / f"store-{size}"), runs_per_merge=size)
+        assert sorted(r.adj_close for r in store.quarantine().collect()) == [1.0, 2.0]
+
+
 def test_refresh_resumes_after_a_stop_between_merge_and_refresh(spark, tmp_path):
     """The second run delivers a market date that no ticker had, before the end of the calendar."""
     from tidemark.operators.features import feature_table

@@ -1,6 +1,7 @@
 """Split sizes and laws, and checks of the forest."""
 
 import datetime as dt
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -62,7 +63,7 @@ def _separable(spark, n=400):
 def test_forest_learns_separable_rows_and_reloads_identically(spark, tmp_path):
     features = _separable(spark)
     params = MD.ForestParams(num_trees=20, max_depth=5)
-    run = train_and_evaluate(features, forest_params=params, model_path=str(tmp_path / "model"))
+    run = train_and_evaluate(features, str(tmp_path), forest_params=params)
     summary = run.summary.first()
     assert summary["test_rows"] == 80 and summary["accuracy"] > 0.85 and summary["roc_auc"] > 0.9
     scored = MD.score(run.model, features).collect()
@@ -70,12 +71,18 @@ def test_forest_learns_separable_rows_and_reloads_identically(spark, tmp_path):
     assert all(r["prediction"] == int(r["probability"] > 0.5) for r in scored)
     reloaded = MD.score(MD.load_model(str(tmp_path / "model")), features).collect()
     assert sorted(scored) == sorted(reloaded)
+    hits = Counter((r.target, r.prediction) for r in run.test_scores.collect())
+    stored = {name: spark.read.parquet(str(tmp_path / f"test_{name}")).collect() for name in ("summary", "confusion", "report")}
+    assert stored["summary"] == [summary]
+    assert {(r.actual, r.predicted): r["count"] for r in stored["confusion"]} == {(a, p): hits[a, p] for a in (0, 1) for p in (0, 1)}
+    one = next(r for r in stored["report"] if r.label == "1")
+    assert one.support == hits[1, 0] + hits[1, 1] and one.recall == pytest.approx(hits[1, 1] / one.support)
 
 
-def test_one_class_training_raises(spark):
+def test_one_class_training_raises(spark, tmp_path):
     features = _separable(spark).withColumn("target", F.lit(1))
     with pytest.raises(ValueError):
-        train_and_evaluate(features, forest_params=MD.ForestParams(num_trees=2, max_depth=2))
+        train_and_evaluate(features, str(tmp_path), forest_params=MD.ForestParams(num_trees=2, max_depth=2))
 
 
 def test_missing_model_raises(tmp_path):
