@@ -22,7 +22,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 #: Largest exponent used in the per-block rescaling, kept well inside the double range.
@@ -42,6 +42,13 @@ def block_size(window: float) -> int:
     return max(1, int(_MAX_SCALE_EXPONENT / -math.log(q)))
 
 
+def mean_of_sum(total: Column, window: float, t: Column) -> Column:
+    """The mean at row ``t`` from its decayed sum; NULL for the first ``window - 1`` rows of a key."""
+    q = decay(window)
+    denominator = (F.lit(1.0) - F.pow(F.lit(q), t + 1)) / F.lit(1.0 - q) if q > 0.0 else F.lit(1.0)
+    return F.when(t >= F.lit(window - 1), total / denominator)
+
+
 def with_ewm_means(df: DataFrame, columns: dict[str, str], window: float, key: str = "ticker",
                    t: str = "t") -> DataFrame:
     """Add one exponentially weighted mean per entry of ``columns`` (output name -> input column).
@@ -49,11 +56,18 @@ def with_ewm_means(df: DataFrame, columns: dict[str, str], window: float, key: s
     ``t`` must be the zero-based row number within ``key``. Inputs must be
     non-NULL. The mean is NULL for the first ``window - 1`` rows of a key.
     """
+    sums = with_decayed_sums(df, {f"_ewm_sum_{out}": src for out, src in columns.items()}, window, key, t)
+    means = [mean_of_sum(F.col(f"_ewm_sum_{out}"), window, F.col(t)).alias(out) for out in columns]
+    return sums.select("*", *means).drop(*[f"_ewm_sum_{out}" for out in columns])
+
+
+def with_decayed_sums(df: DataFrame, columns: dict[str, str], window: float, key: str = "ticker",
+                      t: str = "t") -> DataFrame:
+    """Add the sum of each input over a key's rows so far, in which a row weighs ``1 - 1 / window`` of the next."""
     q = decay(window)
     tc = F.col(t)
-    warm = tc >= F.lit(window - 1)
     if q <= 0.0:
-        return df.select("*", *[F.when(warm, F.col(src)).alias(out) for out, src in columns.items()])
+        return df.select("*", *[F.col(src).alias(out) for out, src in columns.items()])
 
     size = block_size(window)
     j = F.pmod(tc, F.lit(size))
@@ -78,12 +92,10 @@ def with_ewm_means(df: DataFrame, columns: dict[str, str], window: float, key: s
                         .alias(f"_ewm_end_{out}"))
     staged = staged.select("*", *end_cols)
 
-    denominator = (F.lit(1.0) - F.pow(F.lit(q), tc + 1)) / F.lit(1.0 - q)
-    mean_cols = []
+    sum_cols = []
     for out in columns:
         carry = F.coalesce(F.last(F.col(f"_ewm_end_{out}"), ignorenulls=True).over(before), F.lit(0.0))
-        numerator = F.col(f"_ewm_local_{out}") + F.pow(F.lit(q), jc + 1) * carry
-        mean_cols.append(F.when(warm, numerator / denominator).alias(out))
-    staged = staged.select("*", *mean_cols)
+        sum_cols.append((F.col(f"_ewm_local_{out}") + F.pow(F.lit(q), jc + 1) * carry).alias(out))
+    staged = staged.select("*", *sum_cols)
     helpers = ["_ewm_j", "_ewm_block"] + [f"_ewm_{kind}_{out}" for out in columns for kind in ("local", "end")]
     return staged.drop(*helpers)

@@ -98,10 +98,14 @@ def with_indicators(rows: DataFrame, params: IndicatorParams = DEFAULT_PARAMS) -
     Adds t, daily_return, gain, loss, avg_gain, avg_loss, rsi, sharpe_ratio,
     sortino_ratio, volatility, lag_returns_1d and lag_returns_5d.
     """
-    p = params
     staged = with_gain_loss(with_daily_returns(with_row_number(rows)))
-    staged = with_ewm_means(staged, {"avg_gain": "gain", "avg_loss": "loss"}, p.rsi_window)
+    return with_window_indicators(
+        with_ewm_means(staged, {"avg_gain": "gain", "avg_loss": "loss"}, params.rsi_window), params)
+
 
+def with_window_indicators(staged: DataFrame, params: IndicatorParams = DEFAULT_PARAMS) -> DataFrame:
+    """The seven indicators' columns from daily returns and average gains and losses; they look back a bounded number of rows."""
+    p = params
     w = ticker_window()
     ratio_frame = w.rowsBetween(-(p.ratio_window - 1), 0)
     vol_frame = w.rowsBetween(-(p.volatility_window - 1), 0)
