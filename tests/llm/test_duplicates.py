@@ -64,8 +64,9 @@ def test_repeated_lines_equal_brute_force(spark):
     assert all(got[place] <= place for place in got)
     kept = {r.doc_id: r.text for r in without_repeated_lines(frame).collect()}
     for d, text in docs:
-        left = [line for n, line in enumerate(text.split("\n")) if (d, n) not in want]
-        assert kept.get(d, "") == "\n".join(left)
+        split = list(enumerate(text.split("\n")))
+        left = "\n".join(line for n, line in split if (d, n) not in want or len(line) < 40)
+        assert kept.get(d) == (None if all((d, n) in want for n, _ in split) else left)
 
 
 def test_short_lines_repeat_only_equal_lines(spark):
@@ -74,7 +75,18 @@ def test_short_lines_repeat_only_equal_lines(spark):
     frame = spark.createDataFrame(docs, "doc_id bigint, text string")
     found = {r.doc_id: [tuple(s) for s in r.repeats] for r in repeated_lines(frame).collect()}
     assert found == {2: [(0, 1, 0), (2, 1, 2)], 3: [(2, 1, 2)]}
-    assert {r.doc_id: r.text for r in without_repeated_lines(frame).collect()} == {1: docs[0][1], 3: "Haanth!\n", 4: "\n \n"}
+    assert {r.doc_id: r.text for r in without_repeated_lines(frame).collect()} == {1: docs[0][1], 3: docs[2][1], 4: "\n \n"}
+
+
+def test_code_keeps_its_brackets_and_copies_vanish(spark):
+    # Functions made up for the test.
+    body = "int {0}(int a)\n{{\n    int total = a * {1} + compute_the_rest_of_it({1}, a);\n    return 0;\n}}"
+    texts = [body.format(name, n) for name, n in (("one", 1111), ("two", 2222), ("six", 6666), ("ten", 7890))]
+    shared = "    /* a comment that stands in every one of these functions */\n"
+    texts = [text.replace("    return", shared + "    return") for text in texts]
+    docs = spark.createDataFrame(list(enumerate([*texts, texts[2]])), "doc_id bigint, text string")
+    kept = {r.doc_id: r.text for r in without_repeated_lines(docs).collect()}
+    assert kept == {0: texts[0], **{n: texts[n].replace(shared, "") for n in (1, 2, 3)}}
 
 
 def test_line_dedup_leaves_odd_documents_alone(odd_documents):

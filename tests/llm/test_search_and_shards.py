@@ -122,3 +122,25 @@ def test_licences_are_found_and_inherited(spark):
     assert got["lib/deep/er/still/a.txt"] == ("CC-BY-NC-4.0", "lib/deep/er/COPYING.txt", True)
     assert got["other/a.txt"][0] is got["b.txt"][0] is got[None][0] is None
     assert scan_licences(spark.createDataFrame([], "path string, text string")).count() == 0
+
+
+def test_other_numbers_may_coincide_or_part(spark):
+    # Questions made up for the test.
+    asked = "a shop sold {} pens in april and then {} more in may so how many pens did the shop sell in both months"
+    benchmark = spark.createDataFrame([(1, asked.format(48, 24)), (2, asked.replace("pens", "cakes").format(5, 5))],
+                                      "item_id bigint, text string")
+    docs = spark.createDataFrame([(1, asked.format(30, 30)), (2, asked.replace("pens", "cakes").format(9, 7))],
+                                 "doc_id bigint, text string")
+    got = {(r.doc_id, r.item_id): r.reworded for r in benchmark_matches(docs, benchmark).collect()}
+    assert got == {(1, 1): True, (2, 2): True}
+
+
+def test_instructions_that_items_share_are_no_item(spark):
+    # Instructions and questions made up for the test.
+    prompt = "read the following question with care then choose the one answer that fits best and write only its letter "
+    asked = ["which of these birds sleeps through most of the winter and never leaves its nest",
+             "what do bakers add to the dough so that it rises before they put it in the oven",
+             "why does the moon seem larger when it stands close to the roofs of a distant town"]
+    benchmark = spark.createDataFrame([(i, prompt + q) for i, q in enumerate(asked)], "item_id bigint, text string")
+    docs = spark.createDataFrame([(10, prompt), (11, prompt + asked[1]), (12, asked[2])], "doc_id bigint, text string")
+    assert {(r.doc_id, r.item_id) for r in benchmark_matches(docs, benchmark).collect()} == {(11, 1), (12, 2)}

@@ -5,7 +5,8 @@ placeholders, all else into plain lower-case letters. Documents and benchmark
 items share a template where windows of eight template words are equal. What
 stood in the placeholders must then change consistently: equal values of the
 item correspond to equal values of the document, and different ones to different
-ones, as in a question asked again with other figures. Names and numbers of several
+ones, as in a question asked again with other names. Numbers are free to coincide or
+part, as other figures may. Names and numbers of several
 words match those of one word, and windows of little but placeholders match by
 their literal words.
 """
@@ -15,6 +16,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.session import ensure_checkpoint_dir
+
 #: Units of measure that stand after a number.
 UNITS = ("mm", "cm", "m", "km", "in", "ft", "mi", "mg", "g", "kg", "lb", "oz", "ml", "l", "s", "min", "h", "hours",
          "days", "weeks", "years", "dollars", "euros", "percent", "usd", "eur", "meters", "miles", "minutes", "seconds")
@@ -42,7 +45,8 @@ def _template(marked: F.Column) -> F.Column:
     return F.regexp_replace(units, rf"{NAME}\p{{L}}+", NAME)
 
 
-def template_windows(texts: DataFrame, id_column: str, text_column: str, words: int, name: str) -> DataFrame:
+def template_windows(texts: DataFrame, id_column: str, text_column: str, words: int, name: str,
+                     with_values: bool = True) -> DataFrame:
     """(name, windows, position, window, values): every window of a text's template, hashed.
 
     ``values`` holds the window's own words if it has placeholders; all but the
@@ -51,6 +55,7 @@ def template_windows(texts: DataFrame, id_column: str, text_column: str, words:
     A window with fewer than ``words`` characters outside placeholders says nothing
     about its source, so its literal words are hashed, and ``values`` is null.
     Where a name or number has several words, a second window counts them as one.
+    Without ``with_values`` only (name, window) is returned, at less cost.
     """
     marked = texts.select(F.col(id_column).alias(name), _marked(F.col(text_column)).alias("marked"))
     shaped = marked.where("marked != ''").select(name, "marked", _template(F.col("marked")).alias("template"))
@@ -69,28 +74,49 @@ def template_windows(texts: DataFrame, id_column: str, text_column: str, words:
         filter(sequence(1, size(own)), k -> placeholders[k - 1] != '{NEXT}'), array())"""))
     literal = f"""xxhash64(transform(split(translate(array_join(slice(own, i, {words}), ' '), '{NAME}{NEXT}', ''), ' '),
         word -> xxhash64(word)))"""
+
+    def shown(position: str, window: str, values: str) -> str:
+        return f"named_struct('position', {position}, 'window', {window}, 'values', {values})" if with_values else window
+
+    coded, no_values = f"xxhash64(slice(codes, i, {words}))", "CAST(NULL AS array<string>)"
     window = f"""transform(sequence(1, greatest(size(template) - {words - 1}, 1)), i ->
-        if(array_max(slice(placeholders, i, {words})) = '',
-            named_struct('position', i, 'window', xxhash64(slice(codes, i, {words})), 'values', CAST(NULL AS array<string>)),
-        if(length(array_join(slice(plain, i, {words}), '')) < {words},
-            named_struct('position', i, 'window', {literal}, 'values', CAST(NULL AS array<string>)),
-            named_struct('position', i, 'window', xxhash64(slice(codes, i, {words})), 'values', slice(own, i, {words})))))"""
+        if(array_max(slice(placeholders, i, {words})) = '', {shown("i", coded, no_values)},
+        if(length(array_join(slice(plain, i, {words}), '')) < {words}, {shown("i", literal, no_values)},
+            {shown("i", coded, f"slice(own, i, {words})")})))"""
+    slots = f"slice(starts, j, {words})"
     joined = f"""transform(filter(if(size(starts) < {words}, array(), sequence(1, size(starts) - {words - 1})), j ->
             starts[j + {words - 2}] - starts[j - 1] >= {words}
-            AND length(array_join(transform(slice(starts, j, {words}), k -> plain[k - 1]), '')) >= {words}), j ->
-        named_struct('position', starts[j - 1], 'window', xxhash64(transform(slice(starts, j, {words}), k -> codes[k - 1])),
-            'values', transform(slice(starts, j, {words}), k -> own[k - 1])))"""
+            AND length(array_join(transform({slots}, k -> plain[k - 1]), '')) >= {words}), j ->
+        {shown("starts[j - 1]", f"xxhash64(transform({slots}, k -> codes[k - 1]))", f"transform({slots}, k -> own[k - 1])")})"""
+    every = F.expr(f"if(size(starts) = 0, {window}, concat({window}, {joined}))")
+    if not with_values:
+        return split.select(name, F.explode(every).alias("window"))
     return split.select(name, F.greatest(F.size("template") - (words - 1), F.lit(1)).alias("windows"),
-                        F.explode(F.expr(f"if(size(starts) = 0, {window}, concat({window}, {joined}))")).alias("w")).select(
-                            name, "windows", "w.*")
+                        F.explode(every).alias("w")).select(name, "windows", "w.*")
 
 
-def _consistent(pairs: str) -> str:
-    """SQL: whether equal values correspond to equal values, and different ones to different ones."""
+def _consistent(all_pairs: str) -> str:
+    """SQL: whether equal names correspond to equal names, and different ones to different ones."""
+    pairs = rf"filter({all_pairs}, p -> NOT (p.item_values RLIKE '^\\p{{N}}' AND p.values RLIKE '^\\p{{N}}'))"
     return (f"(size({pairs}) = size(array_distinct({pairs}.item_values)) AND "
             f"size({pairs}) = size(array_distinct({pairs}.values)))")
 
 
+def _telling(items: DataFrame) -> DataFrame:
+    """Windows of the benchmark without those that different items share, such as common instructions.
+
+    An item that shares most of its windows is another version of an item, and keeps all.
+    """
+    wording = items.groupBy("item_id").agg(F.xxhash64(F.sort_array(F.collect_set(F.struct("position", "window")))).alias("wording"))
+    known = items.join(wording, "item_id")
+    shared = known.groupBy("window").agg((F.count_distinct("wording") > 1).alias("shared"))
+    known = known.join(shared, "window")
+    own = known.groupBy("item_id").agg(F.count_distinct(F.when(~F.col("shared"), F.col("position"))).alias("own"))
+    return known.join(own, "item_id").where("2 * own < windows OR NOT shared").select(
+        "item_id", F.when(F.expr("2 * own < windows"), F.col("windows")).otherwise(F.col("own")).cast("int").alias("windows"),
+        "position", "window", "values")
+
+
 def benchmark_matches(docs: DataFrame, benchmark: DataFrame, words: int = 8, share: float = 0.3,
                       id_column: str = "doc_id", text_column: str = "text", item_column: str = "item_id",
                       item_text_column: str = "text") -> DataFrame:
@@ -102,11 +128,16 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, words: int = 8, sha
     text match nothing, and a repeated row counts once. Items equal in text are
     reported one by one.
     """
+    ensure_checkpoint_dir(docs.sparkSession)
     items = template_windows(benchmark.where(F.col(item_column).isNotNull()), item_column, item_text_column, words, "item_id")
-    items = items.distinct().withColumnsRenamed({"position": "item_position", "values": "item_values"})
-    found = template_windows(docs.where(F.col(id_column).isNotNull()), id_column, text_column, words, "doc_id").drop("windows")
+    items = _telling(items.distinct()).checkpoint().withColumnsRenamed({"position": "item_position", "values": "item_values"})
     if items.count() <= BROADCAST_WINDOWS:
         items = F.broadcast(items)
+    # Few documents share any window, so what stands in the placeholders is looked up for those alone.
+    named = docs.where(F.col(id_column).isNotNull()).select(F.col(id_column).alias("doc_id"), F.col(text_column).alias("text"))
+    hits = template_windows(named, "doc_id", "text", words, "doc_id", with_values=False).join(
+        items.select("window"), "window", "left_semi").select("doc_id").distinct().checkpoint()
+    found = template_windows(named.join(hits, "doc_id", "left_semi"), "doc_id", "text", words, "doc_id").drop("windows")
     met = found.join(items, "window").withColumn("shift", F.col("position") - F.col("item_position"))
     placed = ["doc_id", "item_id", "shift", "windows"]
     # Values are compared over all windows of a match; an item's length bounds how many there are.

@@ -141,8 +141,10 @@ def repeated_lines(docs: DataFrame, edits: int = 2, min_chars: int = 40, id_colu
 
 def without_repeated_lines(docs: DataFrame, edits: int = 2, min_chars: int = 40, id_column: str = "doc_id",
                            text_column: str = "text") -> DataFrame:
-    """``docs`` without repeated lines; a document that held nothing else is left out.
+    """``docs`` without repeated lines; a document of which all lines repeat is left out.
 
+    Lines under ``min_chars`` characters go only with their whole document: closing
+    brackets, headings and list marks occur everywhere, and what stays needs its own.
     All columns stay, and documents without repeats, among them null and empty
     texts, come back unchanged.
     """
@@ -151,7 +153,9 @@ def without_repeated_lines(docs: DataFrame, edits: int = 2, min_chars: int = 40,
     rows = docs.select(F.struct(*docs.columns).alias("row"), _document_key(id_column, text_column).alias("doc"))
     joined = rows.join(repeats, rows["doc"].eqNullSafe(repeats["doc"]), "left").select("row", "gone")
     text = F.col(f"row.{text_column}")
-    kept = F.expr(f"array_join(filter(split(row.`{text_column}`, '\\n'), (l, i) -> NOT array_contains(gone, i)), '\\n')")
-    cleaned = joined.withColumn("rest", F.when(F.col("gone").isNull(), text).otherwise(kept))
-    cleaned = cleaned.where(F.col("gone").isNull() | F.col("rest").rlike(r"\S"))
+    lines = f"split(row.`{text_column}`, '\\n')"
+    fresh = F.expr(rf"size(filter({lines}, l -> l RLIKE '\\S')) > size(gone)")
+    kept = F.expr(f"array_join(filter({lines}, (l, i) -> length(l) < {min_chars} OR NOT array_contains(gone, i)), '\\n')")
+    cleaned = joined.where(F.col("gone").isNull() | fresh)
+    cleaned = cleaned.withColumn("rest", F.when(F.col("gone").isNull(), text).otherwise(kept))
     return cleaned.select(*[(F.col("rest") if c == text_column else F.col(f"row.`{c}`")).alias(c) for c in docs.columns])
