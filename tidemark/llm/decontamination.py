@@ -110,11 +110,11 @@ def _telling(items: DataFrame) -> DataFrame:
     wording = items.groupBy("item_id").agg(F.xxhash64(F.sort_array(F.collect_set(F.struct("position", "window")))).alias("wording"))
     known = items.join(wording, "item_id")
     shared = known.groupBy("window").agg((F.count_distinct("wording") > 1).alias("shared"))
-    known = known.join(shared, "window")
-    own = known.groupBy("item_id").agg(F.count_distinct(F.when(~F.col("shared"), F.col("position"))).alias("own"))
-    return known.join(own, "item_id").where("2 * own < windows OR NOT shared").select(
-        "item_id", F.when(F.expr("2 * own < windows"), F.col("windows")).otherwise(F.col("own")).cast("int").alias("windows"),
-        "position", "window", "values")
+    places = known.join(shared, "window").groupBy("item_id", "position").agg(F.max("shared").alias("shared"))
+    own = places.groupBy("item_id").agg(F.count_if(~F.col("shared")).cast("int").alias("own"))
+    found = items.join(places, ["item_id", "position"]).join(own, "item_id").withColumn("version", F.expr("2 * own < windows"))
+    return found.where("version OR NOT shared").select(
+        "item_id", F.when(F.col("version"), F.col("windows")).otherwise(F.col("own")).alias("windows"), "position", "window", "values")
 
 
 def benchmark_matches(docs: DataFrame, benchmark: DataFrame, words: int = 8, share: float = 0.3,
