@@ -45,8 +45,7 @@ def _template(marked: F.Column) -> F.Column:
     return F.regexp_replace(units, rf"{NAME}\p{{L}}+", NAME)
 
 
-def template_windows(texts: DataFrame, id_column: str, text_column: str, words: int, name: str,
-                     with_values: bool = True) -> DataFrame:
+def template_windows(texts: DataFrame, id_column: str, text_column: str, words: int, name: str) -> DataFrame:
     """(name, windows, position, window, values): every window of a text's template, hashed.
 
     ``values`` holds the window's own words if it has placeholders; all but the
@@ -55,7 +54,6 @@ def template_windows(texts: DataFrame, id_column: str, text_column: str, words:
     A window with fewer than ``words`` characters outside placeholders says nothing
     about its source, so its literal words are hashed, and ``values`` is null.
     Where a name or number has several words, a second window counts them as one.
-    Without ``with_values`` only (name, window) is returned, at less cost.
     """
     marked = texts.select(F.col(id_column).alias(name), _marked(F.col(text_column)).alias("marked"))
     shaped = marked.where("marked != ''").select(name, "marked", _template(F.col("marked")).alias("template"))
@@ -76,7 +74,7 @@ def template_windows(texts: DataFrame, id_column: str, text_column: str, words:
         word -> xxhash64(word)))"""
 
     def shown(position: str, window: str, values: str) -> str:
-        return f"named_struct('position', {position}, 'window', {window}, 'values', {values})" if with_values else window
+        return f"named_struct('position', {position}, 'window', {window}, 'values', {values})"
 
     coded, no_values = f"xxhash64(slice(codes, i, {words}))", "CAST(NULL AS array<string>)"
     window = f"""transform(sequence(1, greatest(size(template) - {words - 1}, 1)), i ->
@@ -89,8 +87,6 @@ def template_windows(texts: DataFrame, id_column: str, text_column: str, words:
             AND length(array_join(transform({slots}, k -> plain[k - 1]), '')) >= {words}), j ->
         {shown("starts[j - 1]", f"xxhash64(transform({slots}, k -> codes[k - 1]))", f"transform({slots}, k -> own[k - 1])")})"""
     every = F.expr(f"if(size(starts) = 0, {window}, concat({window}, {joined}))")
-    if not with_values:
-        return split.select(name, F.explode(every).alias("window"))
     return split.select(name, F.greatest(F.size("template") - (words - 1), F.lit(1)).alias("windows"),
                         F.explode(every).alias("w")).select(name, "windows", "w.*")
 
@@ -133,11 +129,7 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, words: int = 8, sha
     items = _telling(items.distinct()).checkpoint().withColumnsRenamed({"position": "item_position", "values": "item_values"})
     if items.count() <= BROADCAST_WINDOWS:
         items = F.broadcast(items)
-    # Few documents share any window, so what stands in the placeholders is looked up for those alone.
-    named = docs.where(F.col(id_column).isNotNull()).select(F.col(id_column).alias("doc_id"), F.col(text_column).alias("text"))
-    hits = template_windows(named, "doc_id", "text", words, "doc_id", with_values=False).join(
-        items.select("window"), "window", "left_semi").select("doc_id").distinct().checkpoint()
-    found = template_windows(named.join(hits, "doc_id", "left_semi"), "doc_id", "text", words, "doc_id").drop("windows")
+    found = template_windows(docs.where(F.col(id_column).isNotNull()), id_column, text_column, words, "doc_id").drop("windows")
     met = found.join(items, "window").withColumn("shift", F.col("position") - F.col("item_position"))
     placed = ["doc_id", "item_id", "shift", "windows"]
     # Values are compared over all windows of a match; an item's length bounds how many there are.
