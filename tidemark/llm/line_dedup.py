@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tidemark.session import ensure_checkpoint_dir
 
 #: Letters counted to tell lines apart before their texts are compared; an edit changes two counts at most.
-_COUNTED = "entahorsi"
+_COUNTED = "entahorsildum"
 
 #: Most lines whose texts are looked up by sending their codes to every executor; beyond it texts are shuffled.
 BROADCAST_LINES = 1_000_000
@@ -50,24 +50,20 @@ def _segment(length: str, i: int, edits: int) -> tuple[str, str]:
     return begin, f"({i + 1} * ({length}) DIV {edits + 1} - {begin})"
 
 
-def index_keys(edits: int) -> str:
-    """SQL: one key for each segment of ``line``, whose length is ``size``."""
-    keys = []
-    for i in range(edits + 1):
-        begin, length = _segment("size", i, edits)
-        keys.append(f"xxhash64({i}, size, substring(line, {begin} + 1, {length}))")
-    return f"array({', '.join(keys)})"
+def segment_keys(edits: int) -> str:
+    """SQL: (key, own) for all substrings of ``line`` that can equal a segment of a line no longer than it.
 
-
-def probe_keys(edits: int) -> str:
-    """SQL: keys of all substrings of ``line`` that can equal a segment of a line no longer than it."""
+    ``own`` marks the line's own segments: two lines meet where one of them holds its own.
+    """
     keys = []
     for shorter in range(edits + 1):
         for i in range(edits + 1):
             begin, length = _segment(f"size - {shorter}", i, edits)
             left, right = i, edits - i
             for moved in range(max(-left, shorter - right), min(left, shorter + right) + 1):
-                keys.append(f"xxhash64({i}, size - {shorter}, substring(line, {begin} + {moved} + 1, {length}))")
+                substring = f"substring(line, {begin} + {moved} + 1, {length})"
+                own = 1 if shorter == moved == 0 else 0
+                keys.append(f"struct(xxhash64({i}, size - {shorter}, {substring}) AS key, {own}L AS own)")
     return f"array({', '.join(keys)})"
 
 
@@ -88,22 +84,29 @@ def near_lines(lines: DataFrame, edits: int) -> DataFrame:
     """(code, other): all pairs of different lines at most ``edits`` apart, from (line, size, code)."""
     # The last three bits of the length and of each count do: they never make lines seem further apart.
     measures = ["size", *(f"(size - length(replace(line, '{c}', '')))" for c in _COUNTED)]
-    mark = " + ".join(f"shiftleft({measure} & 7, {3 * k})" for k, measure in enumerate(measures))
+    mark = " + ".join(f"shiftleft({measure} & 7L, {3 * k + 1})" for k, measure in enumerate(measures))
     marked = lines.select("line", "size", "code", F.expr(mark).alias("mark"))
-    index = marked.select(F.explode(F.expr(index_keys(edits))).alias("key"), F.col("code").alias("other"),
-                          F.col("mark").alias("other_mark")).distinct()
-    probes = marked.select(F.explode(F.expr(probe_keys(edits))).alias("key"), "code", "mark")
-    apart = [f"((shiftright(mark, {3 * k}) - shiftright(other_mark, {3 * k})) & 7)" for k in range(len(measures))]
+    keys = marked.select("code", "mark", F.explode(F.expr(segment_keys(edits))).alias("segment")).select(
+        F.col("segment.key").alias("key"), "code", (F.col("mark") + F.col("segment.own")).alias("mark"))
+    # Counting letters costs most, so both sides of the join read the same shuffled rows.
+    probes = keys.repartition("key").distinct()
+    index = probes.select("key", F.col("code").alias("other"), F.col("mark").alias("other_mark"))
+    apart = [f"((shiftright(mark, {3 * k + 1}) - shiftright(other_mark, {3 * k + 1})) & 7)" for k in range(len(measures))]
     counts = " + ".join(f"least({d}, 8 - {d})" for d in apart[1:])
-    met = probes.join(index, "key").where(f"code != other AND ({apart[0]} > 0 OR code > other) AND {counts} <= {2 * edits}")
-    pairs = met.select("code", "other").distinct().checkpoint()
+    # Keys hold the length they aim at, so of two lines that differ in length the shorter one's segment is met.
+    met = probes.join(index, "key").where(f"(mark | other_mark) & 1 = 1 AND code != other AND "
+                                          f"({apart[0]} > 0 OR code > other) AND {counts} <= {2 * edits}")
+    pairs = met.select(F.greatest("code", "other").alias("code"), F.least("code", "other").alias("other")).distinct().checkpoint()
     codes = pairs.select(F.explode(F.array("code", "other")).alias("code")).distinct()
     if codes.count() <= BROADCAST_LINES:
         codes = F.broadcast(codes)
     texts = lines.join(codes, "code", "left_semi").select("code", "line").dropDuplicates(["code"]).checkpoint()
     compared = pairs.join(texts, "code").join(
         texts.select(F.col("code").alias("other"), F.col("line").alias("other_line")), "other")
-    return compared.where(within_edits("line", "other_line", edits)).select("code", "other")
+    # Pairs are small but take long to compare: deal them to all tasks, or they end up in one.
+    tasks = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    dealt = compared.repartition(tasks).checkpoint()
+    return dealt.where(within_edits("line", "other_line", edits)).select("code", "other")
 
 
 def repeated_lines(docs: DataFrame, edits: int = 2, min_chars: int = 40, id_column: str = "doc_id",
