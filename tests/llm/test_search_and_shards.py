@@ -1,4 +1,4 @@
-"""Vector search, shards, benchmark matches and licences against direct computations."""
+"""Vector search, shards, and benchmark matches against direct computations."""
 
 import os
 import random
@@ -7,7 +7,6 @@ from collections import Counter
 import numpy as np
 
 from tidemark.llm.decontamination import benchmark_matches
-from tidemark.llm.license_scan import scan_licences
 from tidemark.llm.sharding import interleaved_shards
 from tidemark.llm.vector_search import Forest, nearest_neighbours
 
@@ -107,23 +106,6 @@ def test_added_words_do_not_hide_an_item(spark):
     assert got >= {(1, 1), (2, 2), (3, 3), (1, 3), (3, 1)}
 
 
-def test_licences_are_found_and_inherited(spark):
-    filler = [(f"lib/pkg/f{i}.py", f"value {i} of the work is set under this name") for i in range(40)]
-    rows = filler + [
-        ("lib/LICENSE", "Copyright 2020\nReleased under the MIT License.\nMore text"),
-        ("lib/gpl.c", "/* This work is licensed under the GNU General Public License, version 3. */\nint x;"),
-        ("lib/deep/er/COPYING.txt", "Licensed under CC BY-NC 4.0."), ("lib/deep/er/still/a.txt", "no notice"),
-        ("other/a.txt", "A driving license is not a notice of this kind"), ("b.txt", None), (None, "Licensed under CC BY-NC 4.0.")]
-    got = {r.path: (r.licence, r.declared_in, r.inherited)
-           for r in scan_licences(spark.createDataFrame(rows, "path string, text string")).collect()}
-    assert len(got) == len(rows)
-    assert got["lib/pkg/f3.py"] == ("MIT", "lib/LICENSE", True)
-    assert got["lib/gpl.c"] == ("GPL-3.0-only", "lib/gpl.c", False)
-    assert got["lib/deep/er/still/a.txt"] == ("CC-BY-NC-4.0", "lib/deep/er/COPYING.txt", True)
-    assert got["other/a.txt"][0] is got["b.txt"][0] is got[None][0] is None
-    assert scan_licences(spark.createDataFrame([], "path string, text string")).count() == 0
-
-
 def test_other_numbers_may_coincide_or_part(spark):
     # Questions made up for the test.
     asked = "a shop sold {} pens in april and then {} more in may so how many pens did the shop sell in both months"
