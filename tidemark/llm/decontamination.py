@@ -31,6 +31,9 @@ NEXT = "\x04"
 #: Most window rows of the benchmark that are sent to every executor; beyond it both sides are shuffled.
 BROADCAST_WINDOWS = 1_000_000
 
+#: Slots of the map that tells which windows the benchmark can hold; a power of two.
+SLOTS = 1 << 18
+
 
 def _marked(text: F.Column) -> F.Column:
     """The text with a mark before each name, without punctuation."""
@@ -45,7 +48,16 @@ def _template(marked: F.Column) -> F.Column:
     return F.regexp_replace(units, rf"{NAME}\p{{L}}+", NAME)
 
 
-def template_windows(texts: DataFrame, id_column: str, text_column: str, words: int, name: str) -> DataFrame:
+def slot_map(windows: DataFrame) -> bytes:
+    """One byte for each slot, 1 where the hash of a window falls into it."""
+    slots = bytearray(SLOTS)
+    for row in windows.select(F.expr(f"CAST(window & {SLOTS - 1} AS int)").alias("slot")).distinct().toLocalIterator():
+        slots[row["slot"]] = 1
+    return bytes(slots)
+
+
+def template_windows(texts: DataFrame, id_column: str, text_column: str, words: int, name: str,
+                     wanted: bytes | None = None) -> DataFrame:
     """(name, windows, position, window, values): every window of a text's template, hashed.
 
     ``values`` holds the window's own words if it has placeholders; all but the
@@ -54,6 +66,7 @@ def template_windows(texts: DataFrame, id_column: str, text_column: str, words:
     A window with fewer than ``words`` characters outside placeholders says nothing
     about its source, so its literal words are hashed, and ``values`` is null.
     Where a name or number has several words, a second window counts them as one.
+    With a slot map ``wanted``, windows of other slots are left out.
     """
     marked = texts.select(F.col(id_column).alias(name), _marked(F.col(text_column)).alias("marked"))
     shaped = marked.where("marked != ''").select(name, "marked", _template(F.col("marked")).alias("template"))
@@ -67,25 +80,39 @@ def template_windows(texts: DataFrame, id_column: str, text_column: str, words:
     split = shaped.select(name, F.split(F.lower(own), " ").alias("own"), F.split("template", " ").alias("template"),
                           F.split(placeholders, " ").alias("placeholders"), F.split(plain, " ").alias("plain"))
     # Each word is hashed once; a window's hash is taken over those of its words.
-    split = split.withColumn("codes", F.transform("template", lambda word: F.xxhash64(word)))
+    split = split.withColumns({
+        "codes": F.transform("template", lambda word: F.xxhash64(word)),
+        "replaced": F.transform("placeholders", lambda word: word != ""),
+        "sizes": F.concat(F.transform("plain", F.length), F.array_repeat(F.lit(0), words))})
     split = split.withColumn("starts", F.expr(f"""if(array_contains(placeholders, '{NEXT}'),
         filter(sequence(1, size(own)), k -> placeholders[k - 1] != '{NEXT}'), array())"""))
+    if wanted is not None:
+        split = split.withColumn("wanted", F.lit(wanted))
+
+    def inside(array: str, joint: str) -> str:
+        """The elements of an array within window i, null beyond its end."""
+        return joint.join(f"get({array}, i + {k - 1})" for k in range(words))
+
+    def possible(places: str, window: str) -> str:
+        """The places whose window the map holds."""
+        if wanted is None:
+            return places
+        return f"filter({places}, i -> substring(wanted, CAST({window} & {SLOTS - 1} AS int) + 1, 1) = X'01')"
+
     literal = f"""xxhash64(transform(split(translate(array_join(slice(own, i, {words}), ' '), '{NAME}{NEXT}', ''), ' '),
         word -> xxhash64(word)))"""
-
-    def shown(position: str, window: str, values: str) -> str:
-        return f"named_struct('position', {position}, 'window', {window}, 'values', {values})"
-
-    coded, no_values = f"xxhash64(slice(codes, i, {words}))", "CAST(NULL AS array<string>)"
-    window = f"""transform(sequence(1, greatest(size(template) - {words - 1}, 1)), i ->
-        if(array_max(slice(placeholders, i, {words})) = '', {shown("i", coded, no_values)},
-        if(length(array_join(slice(plain, i, {words}), '')) < {words}, {shown("i", literal, no_values)},
-            {shown("i", coded, f"slice(own, i, {words})")})))"""
-    slots = f"slice(starts, j, {words})"
-    joined = f"""transform(filter(if(size(starts) < {words}, array(), sequence(1, size(starts) - {words - 1})), j ->
-            starts[j + {words - 2}] - starts[j - 1] >= {words}
-            AND length(array_join(transform({slots}, k -> plain[k - 1]), '')) >= {words}), j ->
-        {shown("starts[j - 1]", f"xxhash64(transform({slots}, k -> codes[k - 1]))", f"transform({slots}, k -> own[k - 1])")})"""
+    coded = f"xxhash64({inside('codes', ', ')})"
+    replaced, telling = f"({inside('replaced', ' OR ')})", f"({inside('sizes', ' + ')}) >= {words}"
+    hashed = f"if({replaced}, if({telling}, {coded}, {literal}), {coded})"
+    window = f"""transform({possible(f"sequence(1, greatest(size(template) - {words - 1}, 1))", hashed)}, i -> named_struct(
+        'position', i, 'window', {hashed}, 'values', if({replaced} AND {telling}, slice(own, i, {words}), CAST(NULL AS array<string>))))"""
+    slots = f"slice(starts, i, {words})"
+    joined_hash = f"xxhash64(transform({slots}, k -> codes[k - 1]))"
+    places = f"""filter(if(size(starts) < {words}, array(), sequence(1, size(starts) - {words - 1})), i ->
+            starts[i + {words - 2}] - starts[i - 1] >= {words}
+            AND length(array_join(transform({slots}, k -> plain[k - 1]), '')) >= {words})"""
+    joined = f"""transform({possible(places, joined_hash)}, i -> named_struct(
+        'position', starts[i - 1], 'window', {joined_hash}, 'values', transform({slots}, k -> own[k - 1])))"""
     every = F.expr(f"if(size(starts) = 0, {window}, concat({window}, {joined}))")
     return split.select(name, F.greatest(F.size("template") - (words - 1), F.lit(1)).alias("windows"),
                         F.explode(every).alias("w")).select(name, "windows", "w.*")
@@ -127,9 +154,11 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, words: int = 8, sha
     ensure_checkpoint_dir(docs.sparkSession)
     items = template_windows(benchmark.where(F.col(item_column).isNotNull()), item_column, item_text_column, words, "item_id")
     items = _telling(items.distinct()).checkpoint().withColumnsRenamed({"position": "item_position", "values": "item_values"})
+    wanted = slot_map(items)
     if items.count() <= BROADCAST_WINDOWS:
         items = F.broadcast(items)
-    found = template_windows(docs.where(F.col(id_column).isNotNull()), id_column, text_column, words, "doc_id").drop("windows")
+    found = template_windows(docs.where(F.col(id_column).isNotNull()), id_column, text_column, words, "doc_id",
+                             wanted).drop("windows")
     met = found.join(items, "window").withColumn("shift", F.col("position") - F.col("item_position"))
     placed = ["doc_id", "item_id", "shift", "windows"]
     # Values are compared over all windows of a match; an item's length bounds how many there are.
