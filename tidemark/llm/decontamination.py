@@ -80,19 +80,12 @@ def template_windows(texts: DataFrame, id_column: str, text_column: str, words:
     split = shaped.select(name, F.split(F.lower(own), " ").alias("own"), F.split("template", " ").alias("template"),
                           F.split(placeholders, " ").alias("placeholders"), F.split(plain, " ").alias("plain"))
     # Each word is hashed once; a window's hash is taken over those of its words.
-    split = split.withColumns({
-        "codes": F.transform("template", lambda word: F.xxhash64(word)),
-        "replaced": F.transform("placeholders", lambda word: word != ""),
-        "sizes": F.concat(F.transform("plain", F.length), F.array_repeat(F.lit(0), words))})
+    split = split.withColumn("codes", F.transform("template", lambda word: F.xxhash64(word)))
     split = split.withColumn("starts", F.expr(f"""if(array_contains(placeholders, '{NEXT}'),
         filter(sequence(1, size(own)), k -> placeholders[k - 1] != '{NEXT}'), array())"""))
     if wanted is not None:
         split = split.withColumn("wanted", F.lit(wanted))
 
-    def inside(array: str, joint: str) -> str:
-        """The elements of an array within window i, null beyond its end."""
-        return joint.join(f"get({array}, i + {k - 1})" for k in range(words))
-
     def possible(places: str, window: str) -> str:
         """The places whose window the map holds."""
         if wanted is None:
@@ -101,8 +94,9 @@ def template_windows(texts: DataFrame, id_column: str, text_column: str, words:
 
     literal = f"""xxhash64(transform(split(translate(array_join(slice(own, i, {words}), ' '), '{NAME}{NEXT}', ''), ' '),
         word -> xxhash64(word)))"""
-    coded = f"xxhash64({inside('codes', ', ')})"
-    replaced, telling = f"({inside('replaced', ' OR ')})", f"({inside('sizes', ' + ')}) >= {words}"
+    coded = f"xxhash64(slice(codes, i, {words}))"
+    replaced = f"array_max(slice(placeholders, i, {words})) != ''"
+    telling = f"length(array_join(slice(plain, i, {words}), '')) >= {words}"
     hashed = f"if({replaced}, if({telling}, {coded}, {literal}), {coded})"
     window = f"""transform({possible(f"sequence(1, greatest(size(template) - {words - 1}, 1))", hashed)}, i -> named_struct(
         'position', i, 'window', {hashed}, 'values', if({replaced} AND {telling}, slice(own, i, {words}), CAST(NULL AS array<string>))))"""
