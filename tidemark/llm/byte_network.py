@@ -43,6 +43,36 @@ class ByteNetwork:
             "hidden_bias": np.zeros(hidden, np.float32), "out": normal(hidden, fan=hidden), "out_bias": np.zeros(1, np.float32)}
         self.scale, self.shift = 1.0, 0.0
 
+    def _responses(self, data: np.ndarray) -> np.ndarray:
+        """Responses of all filters by half chunk and stride; the data end with a margin that only filters reach."""
+        strides = self.weights["bytes"][data].reshape(len(data) // STRIDE, -1)
+        kernels = np.split(self.weights["filters"], SPAN)
+        count = len(strides) - (SPAN - 1)
+        response = strides[:count] @ kernels[0]
+        for k in range(1, SPAN):
+            response += strides[k:k + count] @ kernels[k]
+        return response.reshape(-1, HALF, response.shape[1])
+
+    def _long_odds(self, text: bytes, most_bytes: int) -> np.ndarray:
+        """Log-odds of one text, read in stretches; only the largest response in each half chunk is kept."""
+        w = self.weights
+        margin = (SPAN - 1) * STRIDE
+        halves = max(2, -(-(len(text) + margin) // HALF_BYTES))
+        step = max(1, most_bytes // HALF_BYTES)
+        peaks = []
+        for start in range(0, halves, step):
+            count = min(step, halves - start)
+            data = np.zeros(count * HALF_BYTES + margin, np.uint8)
+            piece = np.frombuffer(text, np.uint8)[start * HALF_BYTES:start * HALF_BYTES + len(data)]
+            data[:len(piece)] = piece
+            response = self._responses(data)
+            if start + count == halves:
+                response[-1, 1 - SPAN:] = -np.inf
+            peaks.append(np.maximum(response.max(axis=1) + w["filter_bias"], 0))
+        peak = np.concatenate(peaks)
+        hidden = np.maximum(np.maximum(peak[:-1], peak[1:]) @ w["hidden"] + w["hidden_bias"], 0)
+        return hidden.max(axis=0, keepdims=True) @ w["out"] + w["out_bias"]
+
     def _forward(self, group: list[bytes]) -> dict:
         """Responses of a group of texts laid end to end, each padded to whole half chunks."""
         w = self.weights
@@ -52,13 +82,7 @@ class ByteNetwork:
         data = np.zeros(halves.sum() * HALF_BYTES + margin, np.uint8)
         for start, text in zip(first * HALF_BYTES, group):
             data[start:start + len(text)] = np.frombuffer(text, np.uint8)
-        strides = w["bytes"][data].reshape(len(data) // STRIDE, -1)
-        kernels = np.split(w["filters"], SPAN)
-        count = halves.sum() * HALF
-        response = strides[:count] @ kernels[0]
-        for k in range(1, SPAN):
-            response += strides[k:k + count] @ kernels[k]
-        response = response.reshape(-1, HALF, response.shape[1])
+        response = self._responses(data)
         # The last strides of a text would look into the next one.
         response[first + halves - 1, 1 - SPAN:] = -np.inf
         peak = np.maximum(response.max(axis=1) + w["filter_bias"], 0)
@@ -142,7 +166,9 @@ class ByteNetwork:
             self.scale, self.shift = scale, shift
 
     def log_odds(self, texts: Iterable[str | None], most_bytes: int = 1 << 19) -> np.ndarray:
-        odds = [self._forward(group)["odds"] for group in _batches(texts, most_bytes)]
+        """Log-odds before calibration; memory doesn't grow with the responses of a long text."""
+        odds = [self._long_odds(group[0], most_bytes) if len(group[0]) > most_bytes else self._forward(group)["odds"]
+                for group in _batches(texts, most_bytes)]
         return np.concatenate(odds).astype(float) if odds else np.empty(0)
 
     def scores(self, texts: Iterable[str | None]) -> np.ndarray:
