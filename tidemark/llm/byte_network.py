@@ -125,8 +125,8 @@ class ByteNetwork:
         return g
 
     def fit(self, texts: list[str | None], labels: list[int], epochs: int = 12, group: int = 32, rate: float = 3e-3,
-            seed: int = 0) -> ByteNetwork:
-        """Train on whole texts with Adam, both classes weighing alike, and calibrate on a fifth left out."""
+            seed: int = 0, least_steps: int = 0) -> ByteNetwork:
+        """Train on whole texts with Adam and calibrate on a fifth left out; few texts are read until ``least_steps`` are done."""
         rng = np.random.default_rng(seed)
         labels = np.asarray(labels, np.float32)
         data = [(t or "").encode("utf-8", "replace") for t in texts]
@@ -135,6 +135,7 @@ class ByteNetwork:
         mean = {k: np.zeros_like(v) for k, v in self.weights.items()}
         square = {k: np.zeros_like(v) for k, v in self.weights.items()}
         step = 0
+        epochs = max(epochs, -(-least_steps // max(1, len(learnt) // group)))
         for epoch in range(epochs):
             for some in np.array_split(rng.permutation(learnt), max(1, len(learnt) // group)):
                 step += 1

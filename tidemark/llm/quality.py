@@ -39,7 +39,7 @@ def train_quality_network(docs: DataFrame, labels: DataFrame, sample: int = 6000
     if len({r["label"] for r in rows}) < 2:
         network.scale, network.shift = 0.0, np.inf
         return network
-    return network.fit([r["text"] for r in rows], [r["label"] for r in rows])
+    return network.fit([r["text"] for r in rows], [r["label"] for r in rows], least_steps=600)
 
 
 def with_quality(docs: DataFrame, network: ByteNetwork, text_column: str = "text", name: str = "score") -> DataFrame:
