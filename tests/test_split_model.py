@@ -79,6 +79,22 @@ def test_forest_learns_separable_rows_and_reloads_identically(spark, tmp_path):
     assert one.support == hits[1, 0] + hits[1, 1] and one.recall == pytest.approx(hits[1, 1] / one.support)
 
 
+def test_forest_trains_in_no_more_tasks_than_cores(spark, monkeypatch):
+    dealt = []
+
+    class Recorder:
+        def fit(self, data):
+            dealt.append(data.select(F.spark_partition_id()).distinct().count())
+
+    monkeypatch.setattr(MD, "forest_pipeline", lambda *_: Recorder())
+    rows = _separable(spark).withColumn("weight", F.lit(1.0)).repartition(40).checkpoint()
+    cores = spark.sparkContext.defaultParallelism
+    MD.fit_forest(rows)
+    monkeypatch.setattr(MD, "ROWS_PER_TASK", 20)
+    MD.fit_forest(rows)
+    assert dealt == [cores, 20]
+
+
 def test_one_class_training_raises(spark, tmp_path):
     features = _separable(spark).withColumn("target", F.lit(1))
     with pytest.raises(ValueError):
