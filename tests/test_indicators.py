@@ -170,3 +170,11 @@ def test_risk_summary_of_flat_and_short_tickers(spark):
     assert rows["FLAT"]["sharpe_ratio"] == 0.0 and rows["FLAT"]["sortino_ratio"] == 1e9
     assert rows["ONE"]["returns"] == 1 and rows["ONE"]["sharpe_ratio"] is None
     assert rows["ONE"]["volatility"] is None
+
+
+def test_work_by_ticker_gets_more_tasks_with_more_rows(spark, monkeypatch):
+    panel = panel_rows(spark, {f"T{i}": SAW for i in range(60)})
+    monkeypatch.setattr(P, "ROWS_PER_TASK", 200)
+    dealt = I.daily_returns(P.dealt_by_ticker(panel, panel.count())).select("ticker", F.spark_partition_id().alias("task")).distinct()
+    tasks = [r.task for r in dealt.collect()]
+    assert len(tasks) == 60 and len(set(tasks)) > 12

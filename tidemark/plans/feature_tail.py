@@ -25,7 +25,7 @@ from tidemark.functions.ewm import decay, mean_of_sum, with_decayed_sums
 from tidemark.operators.features import FEATURE_COLUMNS, FEATURE_TABLE_COLUMNS
 from tidemark.operators.indicators import DEFAULT_PARAMS, ticker_window, with_daily_returns, with_gain_loss, with_window_indicators
 from tidemark.operators.labels import LABEL_HORIZON, forward_return_column, target_column
-from tidemark.operators.panel import align_calendar, stored_to_panel
+from tidemark.operators.panel import align_calendar, dealt_by_ticker, stored_to_panel
 from tidemark.plans.ingest import PriceStore, pending_batches
 from tidemark.plans.store import VersionedTable
 from tidemark.sources.files import FEATURE_TABLE_SCHEMA
@@ -69,7 +69,7 @@ def tail_rows(bars: DataFrame, calendar: DataFrame, starts: DataFrame) -> DataFr
     seeds = starts.where("seed IS NOT NULL").select(
         "*", F.col("seed.date").alias("date"), F.col("seed.price").alias("adj_close"), F.lit(None).cast("bigint").alias("volume"),
         F.col("seed.t").alias("t"), F.lit(0).alias("u"))
-    rows = with_gain_loss(with_daily_returns(rows.unionByName(seeds)))
+    rows = with_gain_loss(with_daily_returns(dealt_by_ticker(rows.unionByName(seeds), bars.count())))
     # A price change counts from one market day to the next only; the state has decayed since its own day.
     seeded, apart = F.col("u") == 0, (F.col("u") == 1) & (F.col("seed.t") < F.col("before") - 1)
     faded = F.pow(F.lit(q), F.col("before") - 1 - F.col("seed.t"))
