@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from helpers import panel_rows
 from tidemark.functions.ewm import block_size, with_ewm_means
 from tidemark.functions.ratios import sharpe, sortino
+from tidemark.functions.trailing import with_trailing_moments
 from tidemark.operators import features as FT
 from tidemark.operators import indicators as I
 from tidemark.operators import labels as L
@@ -178,3 +179,26 @@ def test_work_by_ticker_gets_more_tasks_with_more_rows(spark, monkeypatch):
     dealt = I.daily_returns(P.dealt_by_ticker(panel, panel.count())).select("ticker", F.spark_partition_id().alias("task")).distinct()
     tasks = [r.task for r in dealt.collect()]
     assert len(tasks) == 60 and len(set(tasks)) > 12
+
+
+@pytest.mark.parametrize("size", [1, 10, 60])
+def test_trailing_moments_equal_a_sliding_frame(spark, size):
+    """Gaps, a constant stretch and a huge value; a second key shorter than a block."""
+    values = [None if t % 7 == 3 else 0.1 if 40 <= t < 75 else 1e9 if t == 90 else math.sin(t) for t in range(150)]
+    rows = spark.createDataFrame([(k, t, v) for k, n in (("A", 150), ("B", 5)) for t, v in enumerate(values[:n])],
+                                 "ticker string, date int, v double")
+    got = with_trailing_moments(rows, {"m": F.col("v")}, size).collect()
+    assert len(got) == 155
+    for r in got:
+        held = [v for v in values[max(0, r.date - size + 1):r.date + 1] if v is not None]
+        assert r.m.n == len(held)
+        if held:
+            assert (r.m.lo, r.m.hi) == (min(held), max(held))
+            assert math.isclose(r.m.mean, np.mean(held), rel_tol=1e-9, abs_tol=1e-12)
+            assert math.isclose(r.m.variance, np.var(held), rel_tol=1e-9, abs_tol=1e-15)
+
+
+def test_ratios_need_no_sliding_frame(spark):
+    """A frame that slides is read anew for each row, which dominated the time of the feature rows."""
+    plan = I.with_indicators(panel_rows(spark, {"A": SAW}))._jdf.queryExecution().optimizedPlan().toString()
+    assert "RowFrame, -19, currentrow" in plan and "RowFrame, -59, currentrow" not in plan

@@ -23,7 +23,8 @@ from pyspark.sql import types as T
 
 from tidemark.functions.ewm import decay, mean_of_sum, with_decayed_sums
 from tidemark.operators.features import FEATURE_COLUMNS, FEATURE_TABLE_COLUMNS
-from tidemark.operators.indicators import DEFAULT_PARAMS, ticker_window, with_daily_returns, with_gain_loss, with_window_indicators
+from tidemark.operators.indicators import (
+    DEFAULT_PARAMS, rsi_from_means, ticker_window, with_daily_returns, with_gain_loss, with_window_indicators)
 from tidemark.operators.labels import LABEL_HORIZON, forward_return_column, target_column
 from tidemark.operators.panel import align_calendar, dealt_by_ticker, stored_to_panel
 from tidemark.plans.ingest import PriceStore, pending_batches
@@ -79,7 +80,7 @@ def tail_rows(bars: DataFrame, calendar: DataFrame, starts: DataFrame) -> DataFr
     rows = rows.select("*", *[mean_of_sum(F.col(f"{side}_sum"), window, F.col("t")).alias(f"avg_{side}") for side in ("gain", "loss")])
     priced = Window.partitionBy("ticker").orderBy(F.col("adj_close").isNull(), "date")
     open_from = F.coalesce(F.lag("date", LABEL_HORIZON - 1).over(priced), F.col("seed.open_from"), F.first("date").over(priced))
-    rows = with_window_indicators(rows).select("*", target_column(forward_return_column()).alias("target"), open_from.alias("open_from"))
+    rows = with_window_indicators(rows).select("*", rsi_from_means().alias("rsi"), target_column(forward_return_column()).alias("target"), open_from.alias("open_from"))
     rows = rows.where("u > 0").withColumn("month", _month()).where(F.col("month") >= F.col("since"))
     last = F.max(F.when(F.col("adj_close").isNotNull(), F.col("date"))).over(Window.partitionBy("ticker", "month"))
     complete = F.expr(" AND ".join(f"{c} IS NOT NULL" for c in (*FEATURE_COLUMNS, "target")))
