@@ -4,10 +4,11 @@ import os
 import re
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from tidemark.llm.byte_network import ByteNetwork
 from tidemark.llm.quality import held_out, train_quality_network, with_quality
-from tidemark.llm.secret_scan import base_findings, find_secrets, listed
+from tidemark.llm.secret_scan import base_findings, find_secrets, listed, scan, train_judge
 
 
 def test_gradients_follow_the_loss():
@@ -89,3 +90,21 @@ def test_secret_scan_adds_what_resembles_confirmed_ones(spark, odd_documents):
     assert got[5000].base == "" and got[5000].spans.startswith("model:")
     assert find_secrets(odd_documents).count() == odd_documents.count()
     assert find_secrets(odd_documents.limit(0)).count() == 0
+
+
+def test_secret_scan_learns_from_every_candidate(spark):
+    """All credentials here are made up for the test."""
+    digits = lambda i: F.substring(F.sha2(F.concat(F.lit("made up"), i.cast("string")), 256), 1, 32)
+    number = lambda i: F.rpad(F.crc32(F.concat(F.lit("order"), i.cast("string"))).cast("string"), 16, "7305")
+    ids = spark.range(9000).select(F.col("id").alias("doc_id"), F.col("id"))
+    docs = ids.select("doc_id", F.when(F.col("id") % 3 == 0, F.concat(F.lit('it was token = "'), digits(F.col("id")), F.lit('" then')))
+                      .otherwise(F.concat(F.lit("the order number "), number(F.col("id")), F.lit(" was sent"))).alias("text"))
+    scanned = scan(docs).checkpoint()
+    judge = train_judge(scanned, share=5000)
+    assert judge.learnt == docs.select("text").distinct().count() > 8900
+
+    def passed(rows):
+        found = [c for r in scanned.where(rows).limit(500).collect() for c in r.candidates]
+        return np.mean(judge.odds([c.context for c in found], [c.half for c in found]) >= judge.threshold)
+
+    assert passed("doc_id % 3 = 0") > 0.95 and passed("doc_id % 3 != 0") < 0.05

@@ -132,18 +132,10 @@ class ByteNetwork:
         data = [(t or "").encode("utf-8", "replace") for t in texts]
         order = rng.permutation(len(data))
         checked, learnt = np.split(order, [len(order) // 5])
-        mean = {k: np.zeros_like(v) for k, v in self.weights.items()}
-        square = {k: np.zeros_like(v) for k, v in self.weights.items()}
-        step = 0
+        training = Training(self)
         epochs = max(epochs, -(-least_steps // max(1, len(learnt) // group)))
         for epoch in range(epochs):
-            for some in np.array_split(rng.permutation(learnt), max(1, len(learnt) // group)):
-                step += 1
-                pace = rate * (1 - epoch / epochs) * np.sqrt(1 - 0.999**step) / (1 - 0.9**step)
-                for name, slope in self._gradients([data[i] for i in some], labels[some]).items():
-                    mean[name] += 0.1 * (slope - mean[name])
-                    square[name] += 0.001 * (slope**2 - square[name])
-                    self.weights[name] -= (pace * mean[name] / (np.sqrt(square[name]) + 1e-7)).astype(np.float32)
+            training.read(data, labels, rng.permutation(learnt), rate * (1 - epoch / epochs), group)
         self._calibrate([texts[i] for i in checked], labels[checked])
         return self
 
@@ -175,3 +167,37 @@ class ByteNetwork:
     def scores(self, texts: Iterable[str | None]) -> np.ndarray:
         """Calibrated probabilities of label 1."""
         return 1 / (1 + np.exp(-np.clip(self.scale * self.log_odds(texts) + self.shift, -500, 500)))
+
+
+class Training:
+    """A network in training with Adam, whose state can be passed between tasks."""
+
+    def __init__(self, network: ByteNetwork):
+        self.network, self.steps = network, 0.0
+        self.mean = {k: np.zeros_like(v) for k, v in network.weights.items()}
+        self.square = {k: np.zeros_like(v) for k, v in network.weights.items()}
+
+    def read(self, data: list[bytes], labels: np.ndarray, order: np.ndarray, rate: float, group: int = 32) -> None:
+        """Go through the texts once in the given order, about ``group`` of them for each step."""
+        weights = self.network.weights
+        for some in np.array_split(order, max(1, len(order) // group)):
+            self.steps += 1
+            pace = rate * np.sqrt(1 - 0.999**self.steps) / (1 - 0.9**self.steps)
+            for name, slope in self.network._gradients([data[i] for i in some], labels[some]).items():
+                self.mean[name] += 0.1 * (slope - self.mean[name])
+                self.square[name] += 0.001 * (slope**2 - self.square[name])
+                weights[name] -= (pace * self.mean[name] / (np.sqrt(self.square[name]) + 1e-7)).astype(np.float32)
+
+    @property
+    def state(self) -> np.ndarray:
+        """Everything that training changes, as one row of numbers."""
+        parts = [v.ravel() for part in (self.network.weights, self.mean, self.square) for v in part.values()]
+        return np.concatenate([[self.steps], *parts])
+
+    @state.setter
+    def state(self, numbers: np.ndarray) -> None:
+        self.steps, at = float(numbers[0]), 1
+        for part in (self.network.weights, self.mean, self.square):
+            for name, values in part.items():
+                part[name] = np.asarray(numbers[at:at + values.size], values.dtype).reshape(values.shape)
+                at += values.size
