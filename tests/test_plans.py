@@ -46,3 +46,15 @@ def test_row_level_windows_are_partitioned(spark, small_dir):
     for df in (feature_table_own_calendar(panel), backtest_jobs.signal_backtest(spark, small_dir)):
         specs = _window_partitions(_plan(df))
         assert specs and all(s.strip() for s in specs), specs
+
+
+def test_deliveries_get_more_tasks_with_more_rows(spark, small_dir, monkeypatch):
+    from tidemark.operators import panel as P
+    from tidemark.plans import panel_jobs
+
+    monkeypatch.setattr(P, "ROWS_PER_TASK", 200)
+    tasks = -(-tables.price_downloads(spark, small_dir).count() // 200)
+    assert tasks > 8
+    plan = re.sub(r"#\d+", "", _plan(panel_jobs.load_panel(spark, small_dir).where("date >= DATE'2024-06-01'")))
+    assert _exchanges(plan) == [f"hashpartitioning(ticker, date, {tasks})"]
+    assert "GreaterThanOrEqual(date,2024-06-01)" in plan
