@@ -58,3 +58,14 @@ def test_deliveries_get_more_tasks_with_more_rows(spark, small_dir, monkeypatch)
     plan = re.sub(r"#\d+", "", _plan(panel_jobs.load_panel(spark, small_dir).where("date >= DATE'2024-06-01'")))
     assert _exchanges(plan) == [f"hashpartitioning(ticker, date, {tasks})"]
     assert "GreaterThanOrEqual(date,2024-06-01)" in plan
+
+
+def test_request_coverage_gets_more_tasks_with_more_rows(spark, small_dir, monkeypatch):
+    from tidemark.operators import panel as P
+    from tidemark.plans import audit_jobs
+
+    monkeypatch.setattr(P, "ROWS_PER_TASK", 200)
+    tasks = -(-tables.price_downloads(spark, small_dir).count() // 200)
+    plan = re.sub(r"#\d+L?", "", _plan(audit_jobs.request_coverage(spark, small_dir)))
+    assert f"hashpartitioning(batch_id, ticker, {tasks})" in _exchanges(plan)
+    assert plan.count("price_downloads.parquet") == 1

@@ -53,18 +53,17 @@ def requested_tickers(requests: DataFrame) -> DataFrame:
 def request_coverage(requests: DataFrame, downloads: DataFrame) -> DataFrame:
     """Each request against its run's delivery: requested, delivered, missing, unrequested, rows."""
     asked = requested_tickers(requests).select("batch_id", "ticker", F.lit(True).alias("asked"))
-    got = (downloads.where(F.col("ticker").isNotNull()).select("batch_id", "ticker").distinct()
-           .select("batch_id", "ticker", F.lit(True).alias("got")))
+    got = downloads.groupBy("batch_id", "ticker").agg(F.count(F.lit(1)).alias("got"))
     both = asked.join(got, ["batch_id", "ticker"], "full")
-    a, g = F.col("asked").isNotNull(), F.col("got").isNotNull()
+    a, g = F.col("asked").isNotNull(), F.col("got").isNotNull() & F.col("ticker").isNotNull()
     per_run = both.groupBy("batch_id").agg(
         F.count(F.when(a, 1)).alias("requested"),
         F.count(F.when(g, 1)).alias("delivered"),
         F.count(F.when(a & ~g, 1)).alias("missing"),
         F.count(F.when(g & ~a, 1)).alias("unrequested"),
+        F.sum("got").alias("rows"),
     )
-    rows = downloads.groupBy("batch_id").agg(F.count(F.lit(1)).alias("rows"))
-    out = requests.select("batch_id", "status").join(per_run, "batch_id", "left").join(rows, "batch_id", "left")
+    out = requests.select("batch_id", "status").join(per_run, "batch_id", "left")
     zero = F.lit(0).cast("bigint")
     return out.select(
         "batch_id", "status",

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.operators import audit as A
+from tidemark.operators.panel import dealt_deliveries
 from tidemark.plans.panel_jobs import load_panel
 from tidemark.plans.sql_parts import PANEL_CTE, with_ctes
 from tidemark.sources import tables
@@ -42,7 +43,9 @@ GROUP BY ticker"""
 
 def request_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each download request against what its run delivered."""
-    return A.request_coverage(tables.fetch_requests(spark, data_dir), tables.price_downloads(spark, data_dir))
+    downloads = tables.price_downloads(spark, data_dir)
+    dealt = dealt_deliveries(downloads, downloads.count(), ("batch_id", "ticker"))
+    return A.request_coverage(tables.fetch_requests(spark, data_dir), dealt)
 
 
 REQUEST_COVERAGE_SQL = """
